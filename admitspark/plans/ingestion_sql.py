@@ -182,6 +182,10 @@ SELECT 'colocados_candidatos', 'candidatos',
 FROM coded, phases WHERE code IS NOT NULL AND codigo_curso IS NOT NULL
 """
 
+REQUEST_COUNTS_SQL = REQUESTS_SQL + """
+SELECT topic, tipo, fase, count(*) AS n FROM decoded GROUP BY ALL
+"""
+
 # Job name -> reference SQL.
 ORACLES = {
     "decode_requests": DECODE_REQUESTS_SQL,
