@@ -204,3 +204,29 @@ def approx_distinct_students_per_course(applicants: DataFrame, lg_config_k: int
         F.hll_sketch_estimate(F.hll_sketch_agg("nome", lg_config_k)).cast("double")
         .alias("alunos_aprox"),
         F.count(F.lit(1)).alias("candidaturas"))
+
+
+def course_fill_rate(catalog: DataFrame, placed: DataFrame) -> DataFrame:
+    """Real placements over all phases against each catalogue course's vacancies.
+
+    Catalogue courses are keyed by the zero-filled institution code and the
+    course code (repeated catalogue rows count once, keeping the largest
+    vacancy figure); placements are cleaned rows without placeholders,
+    institution code padded.  ``taxa_ocupacao`` is NULL when the vacancies
+    are unknown or zero.
+    """
+    from admitspark.functions import format_code
+    courses = (catalog.select(format_code("codigo_instit").alias("codigo_instituicao"),
+                              "codigo_curso",
+                              F.trim("vagas_iniciais").try_cast("int").alias("vagas"))
+               .where(F.col("codigo_instituicao").isNotNull() & F.col("codigo_curso").isNotNull())
+               .groupBy("codigo_instituicao", "codigo_curso").agg(F.max("vagas").alias("vagas")))
+    real = (placed.where(F.col("nome") != F.lit(PLACEHOLDER_LABEL))
+            .select(pad_code("codigo_instituicao").alias("codigo_instituicao"), "codigo_curso")
+            .groupBy("codigo_instituicao", "codigo_curso")
+            .agg(F.count(F.lit(1)).alias("colocados")))
+    joined = courses.join(real, on=["codigo_instituicao", "codigo_curso"], how="left")
+    colocados = F.coalesce("colocados", F.lit(0)).cast("bigint")
+    return joined.select(
+        "codigo_instituicao", "codigo_curso", "vagas", colocados.alias("colocados"),
+        F.when(F.col("vagas") > 0, colocados / F.col("vagas")).alias("taxa_ocupacao"))

@@ -160,3 +160,9 @@ def course_phase_overview(spark: SparkSession, root: str) -> DataFrame:
     """Demand, placements and highest cut-off grade per course and phase."""
     return grades.course_phase_overview(course_statistics_by_phase(spark, root),
                                         cutoff_grades_numeric(spark, root))
+
+
+def course_fill_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Real placements against the catalogue's initial vacancies per course."""
+    return analytics.course_fill_rate(read_table(spark, root, "course_catalog"),
+                                      clean_placed(spark, root))

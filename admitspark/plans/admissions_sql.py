@@ -282,6 +282,27 @@ FROM stats_by_phase s LEFT JOIN top t
 WHERE s.codigo_instituicao IS NOT NULL AND s.codigo_curso IS NOT NULL AND s.fase IS NOT NULL
 """
 
+COURSE_FILL_RATE_SQL = CLEANED_TABLES_SQL + """
+, courses AS (
+  SELECT CASE WHEN isfinite(TRY_CAST(trim(codigo_instit) AS DOUBLE))
+              THEN lpad(CAST(CAST(trunc(TRY_CAST(trim(codigo_instit) AS DOUBLE)) AS BIGINT)
+                             AS VARCHAR), 4, '0') END AS codigo_instituicao,
+         codigo_curso, TRY_CAST(trim(vagas_iniciais) AS INTEGER) AS vagas
+  FROM course_catalog
+), course_vacancies AS (
+  SELECT codigo_instituicao, codigo_curso, max(vagas) AS vagas FROM courses
+  WHERE codigo_instituicao IS NOT NULL AND codigo_curso IS NOT NULL GROUP BY ALL
+), real_placed AS (
+  SELECT lpad(codigo_instituicao, 4, '0') AS codigo_instituicao, codigo_curso,
+         count(*) AS colocados
+  FROM clean_placed WHERE nome <> 'SEM REGISTOS DE COLOCAÇÃO' GROUP BY ALL
+)
+SELECT c.codigo_instituicao, c.codigo_curso, c.vagas, coalesce(p.colocados, 0) AS colocados,
+       CASE WHEN c.vagas > 0 THEN coalesce(p.colocados, 0) / c.vagas END AS taxa_ocupacao
+FROM course_vacancies c LEFT JOIN real_placed p
+  ON c.codigo_instituicao = p.codigo_instituicao AND c.codigo_curso = p.codigo_curso
+"""
+
 # Job name -> reference SQL.
 ORACLES = {
     "clean_applicants": CLEAN_APPLICANTS_SQL,
@@ -309,4 +330,5 @@ ORACLES = {
     "cutoff_grades_numeric": CUTOFF_GRADES_NUMERIC_SQL,
     "cutoff_grade_changes": CUTOFF_GRADE_CHANGES_SQL,
     "course_phase_overview": COURSE_PHASE_OVERVIEW_SQL,
+    "course_fill_rate": COURSE_FILL_RATE_SQL,
 }

@@ -38,8 +38,12 @@ def export_placed_phase(placed: DataFrame, fase: str, target: str) -> DataFrame:
     return csv_scan_strings(spark, target)
 
 
-def sequence_export(spark: SparkSession, path: str) -> DataFrame:
-    """Number the rows of a multi-file cut-off export in file order."""
+def sequence_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Number the rows of a multi-file cut-off export in file order.
+
+    With ``multi_line`` off, large files are split across tasks and the
+    numbering still follows file order.
+    """
     text_columns = T.StructType([f for f in CUTOFF_ROWS.fields if f.name != "seq"])
-    scanned = csv_scan_schema(spark, path, text_columns)
+    scanned = csv_scan_schema(spark, path, text_columns, multi_line)
     return phases.sequence_rows(scanned)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from admitspark.operators import extraction, html, pages, requests
+from admitspark.schemas import ROUTE_APPLICANTS, ROUTE_CUTOFFS, ROUTE_PLACED
 from admitspark.sources.tables import read_table
 
 # URL prefix of the admissions site's result pages for the planned year.
@@ -82,31 +83,30 @@ def html_table_rows(spark: SparkSession, root: str) -> DataFrame:
     return html.html_table_rows(read_table(spark, root, "fetched_pages"))
 
 
-def _joined(spark: SparkSession, root: str) -> DataFrame:
+def _joined(spark: SparkSession, root: str, route: str) -> DataFrame:
     return extraction.responses_with_tables(_routed(spark, root),
-                                            read_table(spark, root, "fetched_pages"))
+                                            read_table(spark, root, "fetched_pages"), (route,))
 
 
 def extract_cutoffs(spark: SparkSession, root: str) -> DataFrame:
     """Raw cut-off rows extracted from the fetched cut-off pages."""
-    return extraction.extract_cutoffs(_joined(spark, root))
+    return extraction.extract_cutoffs(_joined(spark, root, ROUTE_CUTOFFS))
 
 
 def extract_placed(spark: SparkSession, root: str) -> DataFrame:
     """Raw placed rows extracted from the fetched placement pages."""
-    return extraction.extract_placed(_joined(spark, root))
+    return extraction.extract_placed(_joined(spark, root, ROUTE_PLACED))
 
 
 def extract_applicants(spark: SparkSession, root: str) -> DataFrame:
     """Raw application rows extracted from the fetched applicant pages."""
-    return extraction.extract_applicants(_joined(spark, root))
+    return extraction.extract_applicants(_joined(spark, root, ROUTE_APPLICANTS))
 
 
 def quarantine_failures(spark: SparkSession, root: str) -> DataFrame:
     """Messages that failed to decode, fetch or parse, at their first failing stage."""
     routed = _routed(spark, root)
-    joined = extraction.responses_with_tables(routed, read_table(spark, root, "fetched_pages"))
-    return extraction.quarantine_failures(joined, routed)
+    return extraction.quarantine_failures(routed, read_table(spark, root, "fetched_pages"))
 
 
 def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
