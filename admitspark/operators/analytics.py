@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitspark.functions import cast_option, pad_code
+from admitspark.operators.weights import WEIGHT, expand
 from admitspark.schemas import COURSE, COURSE_PHASE, PLACEHOLDER_LABEL
 
 MATCH_KEYS = COURSE + ["nome", "fase"]
@@ -57,21 +58,33 @@ def course_statistics(applicants: DataFrame, placed: DataFrame, by_phase: bool =
     return a.join(p, on=keys, how="full").select(*keys, "numero_candidatos", "numero_colocados")
 
 
+def placement_option_weighted(placed: DataFrame, applicants: DataFrame) -> DataFrame:
+    """Placements with the rank of their matching applications, as weighted rows.
+
+    Inner join on course, name and phase with both institution codes padded.
+    A placed row is fully determined by the six match keys and an
+    application adds only its rank, so both sides are first reduced to
+    counts: placements per key, and applications per key and rank.  The
+    join moves one row per key and rank whatever the number of copies, and
+    each result row stands for m x n identical rows (``weights.WEIGHT``).
+    """
+    p = (placed.select(pad_code("codigo_instituicao").alias("codigo_instituicao"),
+                       *MATCH_KEYS[1:])
+         .groupBy(*MATCH_KEYS).agg(F.count(F.lit(1)).alias("_m")))
+    a = (applicants.select(pad_code("codigo_instituicao").alias("codigo_instituicao"),
+                           *MATCH_KEYS[1:], cast_option("opcao").alias("opcao"))
+         .groupBy(*MATCH_KEYS, "opcao").agg(F.count(F.lit(1)).alias("_n")))
+    return p.join(a, on=MATCH_KEYS, how="inner").select(
+        *COURSE, "nome", "opcao", "fase", (F.col("_m") * F.col("_n")).alias(WEIGHT))
+
+
 def placement_option(placed: DataFrame, applicants: DataFrame) -> DataFrame:
     """Each placement with the rank of its matching application.
 
-    Inner join on course, name and phase with both institution codes padded;
-    m placements and n applications under one key give m x n rows.
+    m placements and n applications under one key give m x n rows; nothing
+    is de-duplicated.  Placeholders and unmatched placements give no row.
     """
-    p = placed.withColumn("codigo_instituicao", pad_code("codigo_instituicao"))
-    a = applicants.select(
-        *[F.col(k).alias(f"_a_{k}") for k in MATCH_KEYS],
-        cast_option("opcao").alias("_a_opcao"))
-    if "codigo_instituicao" in applicants.columns:
-        a = a.withColumn("_a_codigo_instituicao", pad_code("_a_codigo_instituicao"))
-    cond = [p[k] == a[f"_a_{k}"] for k in MATCH_KEYS]
-    return p.join(a, on=cond, how="inner").select(
-        *COURSE, "nome", F.col("_a_opcao").alias("opcao"), "fase")
+    return expand(placement_option_weighted(placed, applicants))
 
 
 def first_choices(applicants: DataFrame) -> DataFrame:
@@ -83,16 +96,22 @@ def first_choice_vs_placement(options: DataFrame, applicants: DataFrame,
                               same_institution: bool = True) -> DataFrame:
     """Pair each placement on a later option with the student's first choices.
 
-    With ``same_institution`` the pairing needs the same institution, so
-    first choices elsewhere are not found; without it the first choice's
-    institution is added to the output.
+    ``options`` are weighted placement options.  With ``same_institution``
+    the pairing needs the same institution, so first choices elsewhere are
+    not found; without it the first choice's institution is added to the
+    output.  First choices are counted per (name, institution, phase,
+    course) before the join, so the pairs a key forms are bounded by its
+    distinct courses, not by its rows.
     """
     later = options.where(F.col("opcao").isNotNull() & (F.col("opcao") != 1))
-    first = first_choices(applicants).select(
+    first = (first_choices(applicants).select(
         F.col("nome").alias("_f_nome"), F.col("fase").alias("_f_fase"),
         pad_code("codigo_instituicao").alias("_f_inst"),
         F.col("codigo_curso").alias("curso_primeira_opcao"),
         F.col("nome_curso").alias("curso_primeira_opcao_nome"))
+        .groupBy("_f_nome", "_f_fase", "_f_inst", "curso_primeira_opcao",
+                 "curso_primeira_opcao_nome")
+        .agg(F.count(F.lit(1)).alias("_f")))
     cond = [later["nome"] == first["_f_nome"], later["fase"] == first["_f_fase"]]
     if same_institution:
         cond.append(later["codigo_instituicao"] == first["_f_inst"])
@@ -105,8 +124,9 @@ def first_choice_vs_placement(options: DataFrame, applicants: DataFrame,
     ]
     if not same_institution:
         cols.append(F.col("_f_inst").alias("instituicao_primeira_opcao"))
-    cols += ["curso_primeira_opcao", "curso_primeira_opcao_nome", "fase"]
-    return joined.select(*cols)
+    cols += ["curso_primeira_opcao", "curso_primeira_opcao_nome", "fase",
+             (F.col(WEIGHT) * F.col("_f")).alias(WEIGHT)]
+    return expand(joined.select(*cols))
 
 
 def institution_summary(applicants: DataFrame, placed: DataFrame) -> DataFrame:
@@ -126,16 +146,17 @@ def institution_summary(applicants: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def option_distribution(options: DataFrame) -> DataFrame:
-    """Placements per institution, phase and preference rank."""
+    """Placements per institution, phase and preference rank (weighted options)."""
     return options.groupBy("codigo_instituicao", "fase", "opcao").agg(
-        F.count(F.lit(1)).alias("n"))
+        F.sum(WEIGHT).cast("bigint").alias("n"))
 
 
 def first_choice_placement_rate(options: DataFrame) -> DataFrame:
-    """Share of each course's matched placements made on a first choice."""
+    """Share of each course's matched placements made on a first choice (weighted options)."""
+    first = F.when(F.col("opcao") == 1, F.col(WEIGHT)).otherwise(F.lit(0))
     return options.groupBy(*COURSE).agg(
-        F.count(F.lit(1)).alias("colocados"),
-        F.count_if(F.col("opcao") == 1).alias("primeira_opcao")).select(
+        F.sum(WEIGHT).cast("bigint").alias("colocados"),
+        F.sum(first).cast("bigint").alias("primeira_opcao")).select(
         *COURSE, "colocados", "primeira_opcao",
         (F.col("primeira_opcao") / F.col("colocados")).cast("double").alias("taxa"))
 
@@ -183,13 +204,19 @@ def namesake_keys(applicants: DataFrame) -> DataFrame:
 
 
 def unmatched_placements(placed: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Real placements with no application under the same course, name and phase."""
+    """Real placements with no application under the same course, name and phase.
+
+    Both sides are reduced to their distinct keys (placements keep a copy
+    count) before the anti-join, so repeated keys never crowd one task;
+    the placements' copies are restored afterwards.
+    """
     p = (placed.where(F.col("nome") != F.lit(PLACEHOLDER_LABEL))
-         .withColumn("codigo_instituicao", pad_code("codigo_instituicao")))
-    a = applicants.select(*[F.col(k).alias(f"_a_{k}") for k in MATCH_KEYS]) \
-        .withColumn("_a_codigo_instituicao", pad_code("_a_codigo_instituicao"))
-    cond = [p[k] == a[f"_a_{k}"] for k in MATCH_KEYS]
-    return p.join(a, on=cond, how="left_anti").select(*COURSE, "nome", "fase")
+         .select(pad_code("codigo_instituicao").alias("codigo_instituicao"), *MATCH_KEYS[1:])
+         .groupBy(*MATCH_KEYS).agg(F.count(F.lit(1)).alias(WEIGHT)))
+    a = applicants.select(pad_code("codigo_instituicao").alias("codigo_instituicao"),
+                          *MATCH_KEYS[1:]).distinct()
+    missing = p.join(a, on=MATCH_KEYS, how="left_anti")
+    return expand(missing.select(*COURSE, "nome", "fase", WEIGHT))
 
 
 def approx_distinct_students_per_course(applicants: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -65,15 +65,20 @@ def placement_option(spark: SparkSession, root: str) -> DataFrame:
     return analytics.placement_option(clean_placed(spark, root), clean_applicants(spark, root))
 
 
+def _weighted_options(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.placement_option_weighted(clean_placed(spark, root),
+                                               clean_applicants(spark, root))
+
+
 def first_choice_vs_placement(spark: SparkSession, root: str) -> DataFrame:
     """Placements on later options paired with first choices at the same institution."""
-    return analytics.first_choice_vs_placement(placement_option(spark, root),
+    return analytics.first_choice_vs_placement(_weighted_options(spark, root),
                                                clean_applicants(spark, root))
 
 
 def first_choice_any_institution(spark: SparkSession, root: str) -> DataFrame:
     """Placements on later options paired with first choices anywhere."""
-    return analytics.first_choice_vs_placement(placement_option(spark, root),
+    return analytics.first_choice_vs_placement(_weighted_options(spark, root),
                                                clean_applicants(spark, root),
                                                same_institution=False)
 
@@ -85,12 +90,12 @@ def institution_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def option_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Placements per institution, phase and preference rank."""
-    return analytics.option_distribution(placement_option(spark, root))
+    return analytics.option_distribution(_weighted_options(spark, root))
 
 
 def first_choice_placement_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of each course's matched placements made on a first choice."""
-    return analytics.first_choice_placement_rate(placement_option(spark, root))
+    return analytics.first_choice_placement_rate(_weighted_options(spark, root))
 
 
 def top_courses_by_first_choice(spark: SparkSession, root: str) -> DataFrame:

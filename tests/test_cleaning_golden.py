@@ -87,7 +87,7 @@ def test_placement_option_multiplies_namesakes(raw):
 def test_first_choice_pairs(raw):
     applicants, placed = raw
     clean_a = cleaning.clean_applicants(applicants)
-    options = analytics.placement_option(cleaning.clean_placed(placed), clean_a)
+    options = analytics.placement_option_weighted(cleaning.clean_placed(placed), clean_a)
     same = analytics.first_choice_vs_placement(options, clean_a)
     assert rows(same.select("nome", "codigo_instituicao", "curso_colocado", "opcao_colocado",
                             "curso_primeira_opcao")) == Counter({
