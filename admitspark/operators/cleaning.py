@@ -140,3 +140,26 @@ def sentinel_profile(df: DataFrame, value: str = GRADE_MARKER) -> DataFrame:
                       for c in df.columns])
     long = counts.unpivot([], df.columns, "column", "n")
     return long.where(F.col("n") > 0).select("column", F.col("n").cast("bigint"))
+
+
+def conform_columns(df: DataFrame, required, leading=None) -> DataFrame:
+    """Select columns by trimmed, lower-cased name, known columns first.
+
+    Each wanted name matches the first column whose header, trimmed and
+    lower-cased, equals it; a missing required column raises.  Columns in
+    ``leading`` (default: ``required``) come first under their canonical
+    names, in that order, followed by every other column as it was.
+    """
+    leading = list(leading or required)
+    found: dict[str, str] = {}
+    for name in df.columns:
+        key = name.strip().lower()
+        for wanted in leading:
+            if key == wanted.lower() and wanted not in found:
+                found[wanted] = name
+    missing = [c for c in required if c not in found]
+    if missing:
+        raise ValueError(f"missing required columns {missing}; found {df.columns}")
+    used = set(found.values())
+    return df.select(*[F.col(f"`{found[c]}`").alias(c) for c in leading if c in found],
+                     *[F.col(f"`{c}`") for c in df.columns if c not in used])
