@@ -31,6 +31,26 @@ def build_session(master: str | None = None, app_name: str = "admitspark",
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2,
+               min_partitions: int = 200) -> dict[str, str]:
+    """Shuffle and split settings for an input of ``input_bytes``.
+
+    Starts shuffles with about one partition per ``target_partition_bytes``
+    of input, so each shuffle partition fits an executor's memory at the
+    largest stage, and lets adaptive execution coalesce them when a stage
+    turns out smaller; file splits use the same target size.  For 100 TB
+    this gives about 400,000 initial partitions of 256 MB.
+    """
+    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
+    size = f"{target_partition_bytes // 1024 ** 2}MB"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 

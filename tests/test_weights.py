@@ -11,7 +11,7 @@ from admitspark.schemas import APPLICANT_ROWS, PLACED_ROWS
 def test_expand_counts_every_copy(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7), ("d", 8), ("e", 1000)],
                                "k string, _copies long")
-    got = Counter(r.k for r in weights.expand(df, chunk=7, spread_partitions=3).collect())
+    got = Counter(r.k for r in weights.expand(df, chunk=7).collect())
     assert got == Counter({"b": 1, "c": 7, "d": 8, "e": 1000})
 
 
