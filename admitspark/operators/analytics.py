@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from admitspark.functions import cast_option, pad_code
+from admitspark.functions import cast_option, format_code, pad_code
 from admitspark.operators.weights import WEIGHT, expand
 from admitspark.schemas import COURSE, COURSE_PHASE, PLACEHOLDER_LABEL
 
@@ -242,7 +242,6 @@ def course_fill_rate(catalog: DataFrame, placed: DataFrame) -> DataFrame:
     institution code padded.  ``taxa_ocupacao`` is NULL when the vacancies
     are unknown or zero.
     """
-    from admitspark.functions import format_code
     courses = (catalog.select(format_code("codigo_instit").alias("codigo_instituicao"),
                               "codigo_curso",
                               F.trim("vagas_iniciais").try_cast("int").alias("vagas"))

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import urllib.error
+import urllib.request
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from admitspark.operators.pages import OK_STATUS, request_identities
 from admitspark.schemas import FETCHED_PAGES
+from admitspark.streaming.common import path_exists
 from admitspark.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,8 +37,6 @@ Transport = Callable[[str, str, "str | None", float], "tuple[int, str]"]
 def http_transport(method: str, link: str, form_body: str | None,
                    timeout: float) -> tuple[int, str]:
     """GET, or POST of the URL-encoded form, with the standard library."""
-    import urllib.error
-    import urllib.request
     data = form_body.encode("ascii") if method == "POST" and form_body is not None else None
     req = urllib.request.Request(link, data=data, method=method)
     if data is not None:
@@ -119,7 +120,6 @@ def fetch_with_retries(spark: SparkSession, routed: DataFrame, store: str,
 
 
 def _stored_progress(spark: SparkSession, store: str) -> DataFrame:
-    from admitspark.streaming.common import path_exists
     schema = "request_link string, _form string, _ok boolean, _n long"
     if not path_exists(spark, store):
         return spark.createDataFrame([], schema)
