@@ -62,20 +62,19 @@ def placement_option_weighted(placed: DataFrame, applicants: DataFrame) -> DataF
     """Placements with the rank of their matching applications, as weighted rows.
 
     Inner join on course, name and phase with both institution codes padded.
-    A placed row is fully determined by the six match keys and an
-    application adds only its rank, so both sides are first reduced to
-    counts: placements per key, and applications per key and rank.  The
-    join moves one row per key and rank whatever the number of copies, and
-    each result row stands for m x n identical rows (``weights.WEIGHT``).
+    Applications add only their rank, so they are first reduced to counts
+    per key and rank: however many copies a key has, it brings at most one
+    row per distinct rank to the join, and adaptive execution broadcasts
+    that side when it is small or splits a skewed placement partition when
+    it is not.  Each result row is one placement with one rank, standing for
+    its n matching applications (``weights.WEIGHT``).
     """
-    p = (placed.select(pad_code("codigo_instituicao").alias("codigo_instituicao"),
-                       *MATCH_KEYS[1:])
-         .groupBy(*MATCH_KEYS).agg(F.count(F.lit(1)).alias("_m")))
+    p = placed.select(pad_code("codigo_instituicao").alias("codigo_instituicao"),
+                      *MATCH_KEYS[1:])
     a = (applicants.select(pad_code("codigo_instituicao").alias("codigo_instituicao"),
                            *MATCH_KEYS[1:], cast_option("opcao").alias("opcao"))
-         .groupBy(*MATCH_KEYS, "opcao").agg(F.count(F.lit(1)).alias("_n")))
-    return p.join(a, on=MATCH_KEYS, how="inner").select(
-        *COURSE, "nome", "opcao", "fase", (F.col("_m") * F.col("_n")).alias(WEIGHT))
+         .groupBy(*MATCH_KEYS, "opcao").agg(F.count(F.lit(1)).alias(WEIGHT)))
+    return p.join(a, on=MATCH_KEYS, how="inner").select(*COURSE, "nome", "opcao", "fase", WEIGHT)
 
 
 def placement_option(placed: DataFrame, applicants: DataFrame) -> DataFrame:
@@ -206,17 +205,15 @@ def namesake_keys(applicants: DataFrame) -> DataFrame:
 def unmatched_placements(placed: DataFrame, applicants: DataFrame) -> DataFrame:
     """Real placements with no application under the same course, name and phase.
 
-    Both sides are reduced to their distinct keys (placements keep a copy
-    count) before the anti-join, so repeated keys never crowd one task;
-    the placements' copies are restored afterwards.
+    Applications are reduced to their distinct keys before the anti-join,
+    so repeated application keys never crowd one task; adaptive execution
+    splits a skewed placement partition.
     """
     p = (placed.where(F.col("nome") != F.lit(PLACEHOLDER_LABEL))
-         .select(pad_code("codigo_instituicao").alias("codigo_instituicao"), *MATCH_KEYS[1:])
-         .groupBy(*MATCH_KEYS).agg(F.count(F.lit(1)).alias(WEIGHT)))
+         .select(pad_code("codigo_instituicao").alias("codigo_instituicao"), *MATCH_KEYS[1:]))
     a = applicants.select(pad_code("codigo_instituicao").alias("codigo_instituicao"),
                           *MATCH_KEYS[1:]).distinct()
-    missing = p.join(a, on=MATCH_KEYS, how="left_anti")
-    return expand(missing.select(*COURSE, "nome", "fase", WEIGHT))
+    return p.join(a, on=MATCH_KEYS, how="left_anti").select(*COURSE, "nome", "fase")
 
 
 def approx_distinct_students_per_course(applicants: DataFrame, lg_config_k: int = 14) -> DataFrame:
