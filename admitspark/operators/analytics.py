@@ -253,3 +253,27 @@ def course_fill_rate(catalog: DataFrame, placed: DataFrame) -> DataFrame:
     return joined.select(
         "codigo_instituicao", "codigo_curso", "vagas", colocados.alias("colocados"),
         F.when(F.col("vagas") > 0, colocados / F.col("vagas")).alias("taxa_ocupacao"))
+
+
+def phase_demand_summary(applicants: DataFrame, placed: DataFrame) -> DataFrame:
+    """Per phase: applications, distinct applicant names, real placements and their share.
+
+    A NULL phase is one group of its own on both sides.
+
+    ``taxa_colocacao`` is real placements over distinct applicant names, the
+    share of the phase's applicants who got a place (names are the only
+    identity, so namesakes count once).
+    """
+    a = applicants.groupBy("fase").agg(
+        F.count(F.lit(1)).alias("candidaturas"),
+        F.countDistinct("nome").alias("candidatos"))
+    p = (placed.where(F.col("nome") != F.lit(PLACEHOLDER_LABEL)).groupBy("fase")
+         .agg(F.count(F.lit(1)).alias("colocados")).withColumnRenamed("fase", "_p_fase"))
+    joined = a.join(p, on=a["fase"].eqNullSafe(p["_p_fase"]), how="full")
+    candidatos = F.coalesce("candidatos", F.lit(0))
+    colocados = F.coalesce("colocados", F.lit(0))
+    return joined.select(
+        F.coalesce("fase", "_p_fase").alias("fase"),
+        F.coalesce("candidaturas", F.lit(0)).alias("candidaturas"),
+        candidatos.alias("candidatos"), colocados.alias("colocados"),
+        F.when(candidatos > 0, colocados / candidatos).alias("taxa_colocacao"))

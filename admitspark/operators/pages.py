@@ -134,3 +134,22 @@ def retry_failed_fetches(routed: DataFrame, pages: DataFrame, max_rounds: int =
         "link", ids["form_body"], rounds.cast("int").alias("rounds"),
         final.cast("int").alias("final_status"),
         F.coalesce(final == OK_STATUS, F.lit(False)).alias("succeeded"))
+
+
+def merge_latest_pages(current: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Upsert new fetch attempts into a current-page table by request identity.
+
+    ``current`` has the layout of ``latest_pages``; the result is what
+    ``latest_pages`` would give over all attempts so far, whatever order
+    and batches they arrived in, because the latest attempt is a max and
+    the attempt count a sum.
+    """
+    cols = ["fetched_at", "fetch_id", "method", "status", "html", "error"]
+    both = (current.select(*IDENTITY, F.struct(*cols).alias("_l"), "attempts")
+            .unionByName(latest_pages(attempts).select(*IDENTITY, F.struct(*cols).alias("_l"),
+                                                       "attempts")))
+    merged = both.groupBy(*IDENTITY).agg(F.max("_l").alias("_l"),
+                                         F.sum("attempts").cast("int").alias("attempts"))
+    return merged.select(*IDENTITY, "_l.fetch_id", "_l.method", "_l.status", "_l.html",
+                         "_l.error", "_l.fetched_at", "attempts",
+                         F.coalesce(F.col("_l.status") == OK_STATUS, F.lit(False)).alias("ok"))

@@ -48,8 +48,9 @@ def _no_nan(c: F.Column) -> F.Column:
 def decode_requests(messages: DataFrame) -> DataFrame:
     """Decode each message value into typed request fields.
 
-    ``corrupt`` is true when the value is NULL, not valid UTF-8 or not a
-    well-formed JSON object; all fields are then NULL.  A bare NaN counts
+    ``corrupt`` is true when the value is NULL, not valid UTF-8 or not one
+    well-formed JSON object (text after the object counts as corrupt); all
+    fields are then NULL.  A bare NaN counts
     as NULL; a numeric course code becomes its text.
     """
     text = F.col("value").cast("string")
@@ -57,9 +58,10 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt",
                                         "mode": "PERMISSIVE"})
     staged = messages.select(*[c for c in messages.columns], parsed.alias("_j"),
-                             F.is_valid_utf8(text).alias("_utf8"))
+                             F.is_valid_utf8(text).alias("_utf8"), text.alias("_text"))
+    one_object = F.col("_text").rlike(r"(?s)^\s*\{.*\}\s*$")
     corrupt = (F.col("value").isNull() | ~F.col("_utf8") | F.col("_j").isNull()
-               | F.col("_j._corrupt").isNotNull())
+               | F.col("_j._corrupt").isNotNull() | ~F.coalesce(one_object, F.lit(False)))
     ok = ~corrupt
 
     def field(path: str) -> F.Column:

@@ -171,3 +171,8 @@ def course_fill_rate(spark: SparkSession, root: str) -> DataFrame:
     """Real placements against the catalogue's initial vacancies per course."""
     return analytics.course_fill_rate(read_table(spark, root, "course_catalog"),
                                       clean_placed(spark, root))
+
+
+def phase_demand_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Applications, applicants, real placements and placed share per phase."""
+    return analytics.phase_demand_summary(clean_applicants(spark, root), clean_placed(spark, root))

@@ -303,6 +303,21 @@ FROM course_vacancies c LEFT JOIN real_placed p
   ON c.codigo_instituicao = p.codigo_instituicao AND c.codigo_curso = p.codigo_curso
 """
 
+PHASE_DEMAND_SUMMARY_SQL = CLEANED_TABLES_SQL + """
+, a AS (
+  SELECT fase, count(*) AS candidaturas, count(DISTINCT nome) AS candidatos
+  FROM clean_applicants GROUP BY fase
+), p AS (
+  SELECT fase, count(*) AS colocados FROM clean_placed
+  WHERE nome <> 'SEM REGISTOS DE COLOCAÇÃO' GROUP BY fase
+)
+SELECT coalesce(a.fase, p.fase) AS fase, coalesce(candidaturas, 0) AS candidaturas,
+       coalesce(candidatos, 0) AS candidatos, coalesce(colocados, 0) AS colocados,
+       CASE WHEN coalesce(candidatos, 0) > 0 THEN coalesce(colocados, 0) / candidatos END
+         AS taxa_colocacao
+FROM a FULL OUTER JOIN p ON a.fase IS NOT DISTINCT FROM p.fase
+"""
+
 # Job name -> reference SQL.
 ORACLES = {
     "clean_applicants": CLEAN_APPLICANTS_SQL,
@@ -331,4 +346,5 @@ ORACLES = {
     "cutoff_grade_changes": CUTOFF_GRADE_CHANGES_SQL,
     "course_phase_overview": COURSE_PHASE_OVERVIEW_SQL,
     "course_fill_rate": COURSE_FILL_RATE_SQL,
+    "phase_demand_summary": PHASE_DEMAND_SUMMARY_SQL,
 }

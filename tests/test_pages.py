@@ -97,3 +97,21 @@ def test_latest_attempt_wins_in_any_order(spark):
     assert forward == backward
     cut = [r for r in forward if r[0].endswith("CodEstab=0140") and "listamin" in r[0]][0]
     assert cut[2] == 2 and cut[8] == 2 and cut[9] is True
+
+
+def test_upserting_attempts_in_batches_equals_one_run(spark, data_dir):
+    stored = spark.read.parquet(f"{data_dir}/sf0.01/fetched_pages.parquet")
+    batches = stored.randomSplit([1.0, 2.0, 1.0], seed=7)
+    current = pages.latest_pages(batches[2])
+    for batch in (batches[0], batches[1]):
+        current = pages.merge_latest_pages(current, batch)
+    assert {tuple(r) for r in current.collect()} == {
+        tuple(r) for r in pages.latest_pages(stored).collect()}
+
+
+def test_reingested_links_replace_their_rows(spark):
+    existing = spark.createDataFrame([("L1", 1, "old"), ("L1", 2, "old"), ("L2", 1, "keep")],
+                                     "link string, row_no int, nome string")
+    refreshed = spark.createDataFrame([("L1", 1, "new")], "link string, row_no int, nome string")
+    got = sorted(tuple(r) for r in extraction.replace_link_rows(existing, refreshed).collect())
+    assert got == [("L1", 1, "new"), ("L2", 1, "keep")]

@@ -72,6 +72,8 @@ def test_decode_and_route_dirty_messages(spark):
         ("instituicoes_cursos", b'{oops'),
         ("colocados_candidatos", b'\xff\xfe'),
         ("colocados_candidatos", b'{"tipo": "candidatos"}'),
+        ("colocados_candidatos", b' {"tipo": "x"} tail'),
+        ("colocados_candidatos", b'[{"tipo": "x"}]'),
     ]
     rows = [(t, 0, i, v, ts) for i, (t, v) in enumerate(values)]
     df = spark.createDataFrame(rows, REQUEST_MESSAGES)
@@ -84,6 +86,7 @@ def test_decode_and_route_dirty_messages(spark):
     assert got[4].route == "dead_letter" and got[4].corrupt and got[4].link is None
     assert got[5].corrupt
     assert got[6].route == "dead_letter"
+    assert got[7].corrupt and got[8].corrupt
 
 
 def test_dedup_keeps_first_delivery(spark):
