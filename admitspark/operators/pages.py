@@ -30,16 +30,24 @@ def request_form() -> F.Column:
 def latest_pages(pages: DataFrame) -> DataFrame:
     """One row per request identity: its latest attempt and the attempt count.
 
-    A max over (fetched_at, fetch_id, ...) picks the latest attempt; it is
-    associative and commutative, so merging attempts in any batches and
-    order gives the same table.  NULL form bodies form one identity.
+    The winner is picked from the small columns only: a max over
+    (fetched_at, fetch_id) per identity, which is associative and
+    commutative, so merging attempts in any batches and order gives the same
+    table.  The page itself is then joined back by ``fetch_id`` (unique per
+    attempt), so page bodies never pass through the aggregation and move at
+    most once; when the winners are small, adaptive execution broadcasts
+    them and the bodies do not move at all.  NULL form bodies form one
+    identity.
     """
-    latest = F.max(F.struct("fetched_at", "fetch_id", "method", "status", "html", "error"))
-    return (pages.groupBy(*IDENTITY)
-            .agg(latest.alias("_l"), F.count(F.lit(1)).cast("int").alias("attempts"))
-            .select(*IDENTITY, "_l.fetch_id", "_l.method", "_l.status", "_l.html", "_l.error",
-                    "_l.fetched_at", "attempts",
-                    F.coalesce(F.col("_l.status") == OK_STATUS, F.lit(False)).alias("ok")))
+    winners = (pages.select(*IDENTITY, "fetched_at", "fetch_id")
+               .groupBy(*IDENTITY)
+               .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_w"),
+                    F.count(F.lit(1)).cast("int").alias("attempts"))
+               .select(*IDENTITY, F.col("_w.fetch_id").alias("fetch_id"), "attempts"))
+    bodies = pages.select("fetch_id", "method", "status", "html", "error", "fetched_at")
+    return winners.join(bodies, on="fetch_id").select(
+        *IDENTITY, "fetch_id", "method", "status", "html", "error", "fetched_at", "attempts",
+        F.coalesce(F.col("status") == OK_STATUS, F.lit(False)).alias("ok"))
 
 
 def _fetchable(routed: DataFrame) -> DataFrame:
