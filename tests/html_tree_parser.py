@@ -1,4 +1,4 @@
-"""A tree-building reference parser for differential tests of the table reader.
+"""A tree-building parser for differential tests of the table reader.
 
 It builds the full element tree with the standard library's ``html.parser``
 and answers the same question as the production reader, the slow and
@@ -90,7 +90,7 @@ class _FirstTable(HTMLParser):
             self._open[-1][1].children.append(data)
 
 
-def reference_first_table(html: str | None) -> tuple[bool, str | None, list[list[str]]]:
+def tree_first_table(html: str | None) -> tuple[bool, str | None, list[list[str]]]:
     """(has_table, heading, rows) of a page's first table.
 
     ``rows`` lists, for every ``tr`` inside the table except the first, the

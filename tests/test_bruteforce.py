@@ -11,7 +11,7 @@ import pytest
 
 from admitspark.functions.text import WHITESPACE
 from admitspark.plans import admissions, ingestion
-from tests.html_reference import reference_first_table
+from tests.html_tree_parser import tree_first_table
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -83,12 +83,12 @@ def param(link, key):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_html_rows_match_reference_parser(spark, data_dir, folder):
+def test_html_rows_match_tree_parser(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     expected = Counter()
     for r in table(root, "fetched_pages"):
         if r["status"] == 200 and r["html"] is not None:
-            _, heading, rows = reference_first_table(r["html"])
+            _, heading, rows = tree_first_table(r["html"])
             for i, cells in enumerate(rows, start=1):
                 expected[(r["fetch_id"], i, heading, tuple(cells))] += 1
     got = Counter((r.fetch_id, r.row_no, r.heading, tuple(r.cells))
@@ -122,7 +122,7 @@ def test_extraction_and_dead_letters_match_brute_force(spark, data_dir, folder):
         if page is None or page["status"] != 200:
             dead[(*key, "fetch")] += 1
             continue
-        has, heading, rows = reference_first_table(page["html"])
+        has, heading, rows = tree_first_table(page["html"])
         if msg.route == "cutoffs":
             head = strip(heading)
             if has and (head is None or " - " not in head):
@@ -189,7 +189,7 @@ def test_placed_and_refreshed_rows_match_brute_force(spark, data_dir, folder):
         page = pages.get((msg.link, form))
         if page is None or page["status"] != 200:
             continue
-        for i, cells in enumerate(reference_first_table(page["html"])[2], start=1):
+        for i, cells in enumerate(tree_first_table(page["html"])[2], start=1):
             if len(cells) >= 2:
                 placed[(*key, i, d.cod_estab, d.nome_instituicao, d.cod_curso, d.nome_curso,
                         strip(cells[1]), d.fase)] += 1
@@ -198,7 +198,7 @@ def test_placed_and_refreshed_rows_match_brute_force(spark, data_dir, folder):
         page = pages.get((link, None))
         if page is None or page["status"] != 200:
             continue
-        for i, cells in enumerate(reference_first_table(page["html"])[2], start=1):
+        for i, cells in enumerate(tree_first_table(page["html"])[2], start=1):
             if len(cells) >= 5:
                 refreshed[(link, i, param(link, "CodEstab"), d.nome_instituicao,
                            param(link, "CodCurso"), d.nome_curso, strip(cells[2]),
