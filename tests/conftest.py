@@ -7,15 +7,11 @@ folders; tests that need it fail loudly when it is unset.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from admitspark.session import build_session  # noqa: E402
+from admitspark.session import build_session
 
 
 @pytest.fixture(scope="session")
