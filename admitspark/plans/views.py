@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from admitspark.operators.html import register_sql_functions
 from admitspark.plans import admissions, ingestion
 from admitspark.schemas import TABLES
 from admitspark.sources.tables import read_table
@@ -28,7 +29,11 @@ DERIVED = {
 
 
 def register_views(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
-    """Register raw and derived tables as temporary views; return their names."""
+    """Register raw and derived tables as temporary views; return their names.
+
+    Also registers the SQL table function ``html_table_rows``.
+    """
+    register_sql_functions(spark)
     names = []
     for name in TABLES:
         read_table(spark, root, name).createOrReplaceTempView(prefix + name)
