@@ -2,8 +2,8 @@
 
 Each function takes a session and the folder holding the Parquet tables
 (``<root>/<table>.parquet``) and returns the job's result as a lazy
-DataFrame.  Writing jobs (``write_*``) store results at a path the caller
-gives.
+DataFrame.  Jobs that store cleaned tables and report what they removed are
+in ``writes``.
 """
 
 from __future__ import annotations
