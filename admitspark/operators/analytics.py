@@ -3,9 +3,10 @@
 Every analysis aggregates before it joins: counts are combined map-side, so
 the shuffle carries one partial row per course and partition instead of the
 rows themselves, and a course holding a large share of the rows costs no more
-than any other.  Joins that pair rows (placement against application) shuffle
-on keys that include the student name, which spreads hot courses; adaptive
-execution splits whatever skew remains.
+than any other.  Placements meet applications reduced to one row per key and
+rank with a copy count (weighted rows), keyed by course, name and phase;
+counts over the result sum the weights, and adaptive execution splits any
+skew left on the placement side.
 """
 
 from __future__ import annotations
