@@ -87,3 +87,22 @@ def test_conform_columns_by_loose_names(spark):
     assert out.columns == ["nome", "fase", "extra"] and out.first() == ("b", "c", "a")
     with pytest.raises(ValueError):
         cleaning.conform_columns(df, ["nome", "opcao"])
+
+
+def test_analysis_writes_store_what_the_jobs_return(spark, data_dir, tmp_dir):
+    from collections import Counter
+
+    from admitspark.plans import admissions
+    from admitspark.sources.csv import csv_scan_strings
+    root = f"{data_dir}/sf0.001"
+    a, p = admissions.clean_applicants(spark, root), admissions.clean_placed(spark, root)
+    writes.write_course_statistics_csv(a, p, os.path.join(tmp_dir, "stats"))
+    stats = csv_scan_strings(spark, os.path.join(tmp_dir, "stats"))
+    assert stats.count() == admissions.course_statistics(spark, root).count()
+    writes.write_placement_option(p, a, os.path.join(tmp_dir, "options"))
+    writes.write_first_choice_vs_placement(p, a, os.path.join(tmp_dir, "first"))
+    for path, job in (("options", admissions.placement_option),
+                      ("first", admissions.first_choice_vs_placement)):
+        stored = spark.read.parquet(os.path.join(tmp_dir, path))
+        assert Counter(map(tuple, stored.collect())) == Counter(
+            map(tuple, job(spark, root).collect()))
