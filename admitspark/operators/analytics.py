@@ -87,9 +87,19 @@ def placement_option(placed: DataFrame, applicants: DataFrame) -> DataFrame:
     return expand(placement_option_weighted(placed, applicants))
 
 
+def filter_by_option(df: DataFrame, first: bool, col: str = "opcao") -> DataFrame:
+    """Rows ranked first (rank 1) or, with ``first`` false, ranked later.
+
+    The rank is read as a number and truncated; a NULL or unreadable rank
+    is in neither set.
+    """
+    rank = cast_option(col) if dict(df.dtypes)[col] == "string" else F.col(col)
+    return df.where(rank == 1) if first else df.where(rank.isNotNull() & (rank != 1))
+
+
 def first_choices(applicants: DataFrame) -> DataFrame:
     """Applications whose rank, read as a number and truncated, is 1."""
-    return applicants.where(cast_option("opcao") == 1)
+    return filter_by_option(applicants, first=True)
 
 
 def first_choice_vs_placement(options: DataFrame, applicants: DataFrame,
@@ -103,7 +113,7 @@ def first_choice_vs_placement(options: DataFrame, applicants: DataFrame,
     course) before the join, so the pairs a key forms are bounded by its
     distinct courses, not by its rows.
     """
-    later = options.where(F.col("opcao").isNotNull() & (F.col("opcao") != 1))
+    later = filter_by_option(options, first=False)
     first = (first_choices(applicants).select(
         F.col("nome").alias("_f_nome"), F.col("fase").alias("_f_fase"),
         pad_code("codigo_instituicao").alias("_f_inst"),

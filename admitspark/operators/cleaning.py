@@ -23,6 +23,11 @@ APPLICANT_COLUMNS = COURSE + ["nome", "opcao", "fase"]
 PLACED_COLUMNS = COURSE + ["nome", "fase"]
 
 
+def drop_null_keys(df: DataFrame, keys) -> DataFrame:
+    """Drop rows lacking any of ``keys`` (for example catalogue rows without a code)."""
+    return df.dropna(subset=list(keys))
+
+
 def drop_header_rows(df: DataFrame, col: str = "nome", label: str = HEADER_LABEL) -> DataFrame:
     """Drop rows whose ``col`` is exactly ``label``, and rows where it is NULL."""
     return df.where(F.col(col) != F.lit(label))

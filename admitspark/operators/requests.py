@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitspark.functions import format_code
+from admitspark.operators import cleaning
 from admitspark.schemas import (
     APPLICANT_TEMPLATE, CUTOFF_TEMPLATE, FORM_RESULT_CODE, FORM_SEARCH, KIND_APPLICANTS,
     KIND_PLACED, PHASE_SUFFIX, PHASES, PLACED_TEMPLATE, REQUEST_VALUE, ROUTE_APPLICANTS,
@@ -27,7 +28,7 @@ DECODED_FIELDS = ["tipo", "link", "fase", "cod_curso", "cod_estab", "cod_r", "se
 _BARE_NAN = '"NaN"'
 
 
-def _render(template: str, **cols) -> F.Column:
+def render_template(template: str, **cols) -> F.Column:
     """Fill ``{name}`` slots of a URL template with columns; no escaping."""
     parts, rest = [], template
     while "{" in rest:
@@ -119,46 +120,66 @@ def _with_phases(df: DataFrame, phases=PHASES) -> DataFrame:
     return out.withColumn("fase", F.concat(F.col("_p").cast("string"), F.lit(PHASE_SUFFIX)))
 
 
-def plan_requests(catalog: DataFrame, base: str, phases=PHASES) -> DataFrame:
-    """Every page request of the year, one row per message to publish.
+def distinct_institutions(catalog: DataFrame) -> DataFrame:
+    """Distinct zero-filled institution codes of the catalogue (``_code``).
 
-    Cut-off requests: one per phase and distinct institution code.  Course
-    requests: per phase and catalogue row with both codes, a placed-list
-    request and an applicant-list request; repeated catalogue rows repeat.
+    A catalogue row without a course code still names its institution.
+    """
+    coded = catalog.select(format_code("codigo_instit").alias("_code"))
+    return cleaning.drop_null_keys(coded, ["_code"]).distinct()
+
+
+def institution_requests(catalog: DataFrame, base: str, phases=PHASES) -> DataFrame:
+    """One cut-off request per phase and distinct institution."""
+    null_s = F.lit(None).cast("string")
+    institutions = _with_phases(distinct_institutions(catalog), phases)
+    return institutions.select(
+        F.lit(TOPIC_INSTITUTIONS).alias("topic"), null_s.alias("tipo"),
+        F.concat(F.lit(base), render_template(CUTOFF_TEMPLATE, fase=F.col("_p").cast("string"),
+                                              CodEstab=F.col("_code"))).alias("link"),
+        "fase", null_s.alias("cod_estab"), null_s.alias("cod_curso"),
+        F.lit(None).cast("int").alias("cod_r"), null_s.alias("search"),
+        null_s.alias("nome_curso"), null_s.alias("nome_instituicao"))
+
+
+def course_requests(catalog: DataFrame, base: str, phases=PHASES) -> DataFrame:
+    """Per phase and catalogue row with both codes: a placed and an applicant request.
+
+    Repeated catalogue rows repeat their requests; the course code is used
+    as given.
     """
     coded = catalog.select(format_code("codigo_instit").alias("_code"), "codigo_curso",
                            "nome_curso", "nome_instituicao")
+    rows = _with_phases(cleaning.drop_null_keys(coded, ["_code", "codigo_curso"]), phases)
     null_s = F.lit(None).cast("string")
     null_i = F.lit(None).cast("int")
-
-    institutions = _with_phases(
-        coded.where(F.col("_code").isNotNull()).select("_code").distinct(), phases)
-    cutoffs = institutions.select(
-        F.lit(TOPIC_INSTITUTIONS).alias("topic"), null_s.alias("tipo"),
-        F.concat(F.lit(base), _render(CUTOFF_TEMPLATE, fase=F.col("_p").cast("string"),
-                                      CodEstab=F.col("_code"))).alias("link"),
-        "fase", null_s.alias("cod_estab"), null_s.alias("cod_curso"), null_i.alias("cod_r"),
-        null_s.alias("search"), null_s.alias("nome_curso"), null_s.alias("nome_instituicao"))
-
-    rows = _with_phases(
-        coded.where(F.col("_code").isNotNull() & F.col("codigo_curso").isNotNull()), phases)
     p = F.col("_p").cast("string")
     placed = F.struct(
         F.lit(KIND_PLACED).alias("tipo"),
-        F.concat(F.lit(base), _render(PLACED_TEMPLATE, fase=p)).alias("link"),
+        F.concat(F.lit(base), render_template(PLACED_TEMPLATE, fase=p)).alias("link"),
         F.col("_code").alias("cod_estab"), F.col("codigo_curso").alias("cod_curso"),
         F.lit(FORM_RESULT_CODE).alias("cod_r"), F.lit(FORM_SEARCH).alias("search"))
     applicants = F.struct(
         F.lit(KIND_APPLICANTS).alias("tipo"),
-        F.concat(F.lit(base), _render(APPLICANT_TEMPLATE, fase=p, CodEstab=F.col("_code"),
-                                      CodCurso=F.col("codigo_curso"))).alias("link"),
+        F.concat(F.lit(base), render_template(APPLICANT_TEMPLATE, fase=p, CodEstab=F.col("_code"),
+                                              CodCurso=F.col("codigo_curso"))).alias("link"),
         null_s.alias("cod_estab"), null_s.alias("cod_curso"), null_i.alias("cod_r"),
         null_s.alias("search"))
-    courses = rows.select("fase", "nome_curso", "nome_instituicao",
-                          F.inline(F.array(placed, applicants))).select(
+    return rows.select("fase", "nome_curso", "nome_instituicao",
+                       F.inline(F.array(placed, applicants))).select(
         F.lit(TOPIC_COURSES).alias("topic"), "tipo", "link", "fase", "cod_estab", "cod_curso",
         "cod_r", "search", "nome_curso", "nome_instituicao")
-    return cutoffs.unionByName(courses)
+
+
+def plan_requests(catalog: DataFrame, base: str, phases=PHASES) -> DataFrame:
+    """Every page request of the year, one row per message to publish.
+
+    Cut-off requests: one per phase and distinct institution code.  Course
+    requests: per phase and catalogue row with both codes, a placed-list
+    request and an applicant-list request; repeated catalogue rows repeat.
+    """
+    return institution_requests(catalog, base, phases).unionByName(
+        course_requests(catalog, base, phases))
 
 
 def encode_requests(planned: DataFrame) -> DataFrame:
