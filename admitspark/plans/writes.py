@@ -2,6 +2,8 @@
 
 Each writes its table once and gathers its counts with an ``Observation``
 during that same write, so reporting costs no second pass over the data.
+Cleaned tables are partitioned by phase, so reads of one phase skip the
+others' files.
 """
 
 from __future__ import annotations
@@ -15,19 +17,24 @@ from admitspark.operators import analytics, cleaning, phases
 from admitspark.schemas import FOOTER_LABEL, HEADER_LABEL, PLACEHOLDER_LABEL
 from admitspark.sources.csv import csv_sink
 
+# Cleaned tables are stored one folder per admission phase.
+PARTITION_BY = ("fase",)
 
-def write_clean_applicants(raw: DataFrame, path: str) -> dict:
+
+def write_clean_applicants(raw: DataFrame, path: str, partition_by=PARTITION_BY) -> dict:
     """Store the cleaned applications; return header and NULL-name rows removed."""
     seen = Observation("clean_applicants")
     nome = F.col("nome")
     observed = raw.observe(seen, F.count_if(nome == F.lit(HEADER_LABEL)).alias("header_rows"),
                            F.count_if(nome.isNull()).alias("null_name_rows"),
                            F.count(F.lit(1)).alias("input_rows"))
-    cleaning.clean_applicants(observed).write.mode("overwrite").parquet(path)
+    cleaning.clean_applicants(observed).write.mode("overwrite").partitionBy(*partition_by) \
+        .parquet(path)
     return seen.get
 
 
-def write_clean_placed(raw: DataFrame, path: str, only_footer: bool = False) -> dict:
+def write_clean_placed(raw: DataFrame, path: str, only_footer: bool = False,
+                       partition_by=PARTITION_BY) -> dict:
     """Store the cleaned placements; return header, footer and placeholder counts.
 
     Footers are counted among the rows that survive relabelling, which are
@@ -43,7 +50,7 @@ def write_clean_placed(raw: DataFrame, path: str, only_footer: bool = False) ->
         seen_marked, F.count_if(nome == F.lit(FOOTER_LABEL)).alias("footer_rows"),
         F.count_if(nome == F.lit(PLACEHOLDER_LABEL)).alias("placeholder_rows"))
     cleaning.drop_footer_rows(marked).select(*cleaning.PLACED_COLUMNS) \
-        .write.mode("overwrite").parquet(path)
+        .write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return {**seen_raw.get, **seen_marked.get}
 
 
@@ -59,9 +66,9 @@ def write_phased_cutoffs(spark: SparkSession, source: str, target: str) -> None:
     phases.assign_phase(spark.read.parquet(source)).write.mode("errorifexists").parquet(target)
 
 
-def write_clean_cutoffs(phased: DataFrame, path: str) -> None:
+def write_clean_cutoffs(phased: DataFrame, path: str, partition_by=PARTITION_BY) -> None:
     """Store the cleaned cut-off table."""
-    cleaning.clean_cutoffs(phased).write.mode("overwrite").parquet(path)
+    cleaning.clean_cutoffs(phased).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def write_course_statistics_csv(applicants: DataFrame, placed: DataFrame, path: str) -> None:

@@ -67,6 +67,10 @@ def test_writes_report_removed_rows(spark, tmp_dir):
                                ("140", "U", "9003", "C", "Ana", "1", "1ª fase")], APPLICANT_ROWS)
     report = writes.write_clean_applicants(a, os.path.join(tmp_dir, "a"))
     assert (report["header_rows"], report["null_name_rows"], report["input_rows"]) == (1, 1, 3)
+    stored = spark.read.parquet(os.path.join(tmp_dir, "a"))
+    assert [tuple(r) for r in stored.select(*cleaning.APPLICANT_COLUMNS).collect()] == [
+        ("0140", "U", "9003", "C", "Ana", "1", "1ª fase")]
+    assert stored.where("fase = '1ª fase'").inputFiles()
     p = spark.createDataFrame([("0140", "U", "9003", "C", "Nome", "1ª fase"),
                                ("0140", "U", "9003", "C", "Eva", "1ª fase"),
                                ("0140", "U", "9003", "C", "webmaster", "1ª fase"),
