@@ -27,23 +27,49 @@ def request_form() -> F.Column:
     return F.when(F.col("route") == F.lit(ROUTE_PLACED), form)
 
 
+# Ten to the 20th, and 2 to the 63rd: an attempt's order packs its time in
+# microseconds above 20 decimal digits that hold its id shifted to be
+# non-negative, so the pair fits one DECIMAL(38,0) exactly.
+_ID_SPAN = "100000000000000000000"
+_ID_SHIFT = "9223372036854775808"
+
+
+def _dec(text: str) -> F.Column:
+    return F.lit(text).cast("decimal(38,0)")
+
+
+def attempt_order() -> F.Column:
+    """One exact DECIMAL(38,0) that orders attempts by (fetched_at, fetch_id).
+
+    A max over it runs as a hash aggregation, where a max over the struct
+    of the two would need a sort of every attempt.
+    """
+    micros = F.unix_micros("fetched_at").cast("decimal(38,0)")
+    return micros * _dec(_ID_SPAN) + (F.col("fetch_id").cast("decimal(38,0)") + _dec(_ID_SHIFT))
+
+
+def order_fetch_id(order) -> F.Column:
+    """The fetch_id packed into an ``attempt_order`` value."""
+    order = F.col(order) if isinstance(order, str) else order
+    return (F.pmod(order, _dec(_ID_SPAN)) - _dec(_ID_SHIFT)).cast("bigint")
+
+
 def latest_pages(pages: DataFrame) -> DataFrame:
     """One row per request identity: its latest attempt and the attempt count.
 
     The winner is picked from the small columns only: a max over
-    (fetched_at, fetch_id) per identity, which is associative and
-    commutative, so merging attempts in any batches and order gives the same
+    (fetched_at, fetch_id) per identity (``attempt_order``), which is
+    associative and commutative, so merging attempts in any batches and order gives the same
     table.  The page itself is then joined back by ``fetch_id`` (unique per
     attempt), so page bodies never pass through the aggregation and move at
     most once; when the winners are small, adaptive execution broadcasts
     them and the bodies do not move at all.  NULL form bodies form one
     identity.
     """
-    winners = (pages.select(*IDENTITY, "fetched_at", "fetch_id")
+    winners = (pages.select(*IDENTITY, attempt_order().alias("_order"))
                .groupBy(*IDENTITY)
-               .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_w"),
-                    F.count(F.lit(1)).cast("int").alias("attempts"))
-               .select(*IDENTITY, F.col("_w.fetch_id").alias("fetch_id"), "attempts"))
+               .agg(F.max("_order").alias("_w"), F.count(F.lit(1)).cast("int").alias("attempts"))
+               .select(*IDENTITY, order_fetch_id("_w").alias("fetch_id"), "attempts"))
     bodies = pages.select("fetch_id", "method", "status", "html", "error", "fetched_at")
     return winners.join(bodies, on="fetch_id").select(
         *IDENTITY, "fetch_id", "method", "status", "html", "error", "fetched_at", "attempts",

@@ -115,3 +115,18 @@ def test_reingested_links_replace_their_rows(spark):
     refreshed = spark.createDataFrame([("L1", 1, "new")], "link string, row_no int, nome string")
     got = sorted(tuple(r) for r in extraction.replace_link_rows(existing, refreshed).collect())
     assert got == [("L1", 1, "new"), ("L2", 1, "keep")]
+
+
+def test_attempt_order_packs_time_and_id_exactly(spark):
+    rows = [(dt.datetime(2024, 7, 22, 10, 0, 0, 1), 9223372036854775807),
+            (dt.datetime(2024, 7, 22, 10, 0, 0, 1), -9223372036854775808),
+            (dt.datetime(2024, 7, 22, 10, 0, 0, 2), -5),
+            (dt.datetime(1969, 12, 31, 23, 59, 59), 7)]
+    df = spark.createDataFrame(rows, "fetched_at timestamp, fetch_id long")
+    out = df.select("fetched_at", "fetch_id", pages.attempt_order().alias("o")).collect()
+    assert [r.fetch_id for r in out] == [r[1] for r in rows]
+    back = df.select(pages.order_fetch_id(pages.attempt_order()).alias("id")).collect()
+    assert [r.id for r in back] == [r[1] for r in rows]
+    by_order = [r.fetch_id for r in sorted(out, key=lambda r: r.o)]
+    by_pair = [r.fetch_id for r in sorted(out, key=lambda r: (r.fetched_at, r.fetch_id))]
+    assert by_order == by_pair
