@@ -100,18 +100,34 @@ def route_requests(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("route", route_column())
 
 
+# A message position (partition, offset) packed into one exact DECIMAL(38,0):
+# the partition above 20 decimal digits that hold the offset shifted by 2^63
+# to be non-negative, so the smallest position is a plain minimum.
+_OFFSET_SPAN = "100000000000000000000"
+_OFFSET_SHIFT = "9223372036854775808"
+
+
 def dedup_request_stream(messages: DataFrame) -> DataFrame:
     """One row per set of redelivered copies (same topic and value bytes).
 
     The copy with the smallest (partition, offset) is kept and ``copies``
-    counts the set.  Grouping combines map-side, so a message redelivered
+    counts the set.  The position is packed into one decimal, so the
+    grouping is a hash aggregation combined map-side: a message redelivered
     very many times costs one partial row per task.
     """
-    first = F.min(F.struct("kafka_partition", "kafka_offset", "published_at"))
-    return (messages.groupBy("topic", "value")
-            .agg(first.alias("_first"), F.count(F.lit(1)).cast("int").alias("copies"))
-            .select("topic", "_first.kafka_partition", "_first.kafka_offset", "value",
-                    "_first.published_at", "copies"))
+    span, shift = F.lit(_OFFSET_SPAN).cast("decimal(38,0)"), F.lit(_OFFSET_SHIFT).cast("decimal(38,0)")
+    position = (F.col("kafka_partition").cast("decimal(38,0)") * span
+                + (F.col("kafka_offset").cast("decimal(38,0)") + shift))
+    first = (messages.select("topic", "value", "published_at", position.alias("_pos"))
+             .groupBy("topic", "value")
+             .agg(F.min("_pos").alias("_first"),
+                  F.min_by("published_at", "_pos").alias("published_at"),
+                  F.count(F.lit(1)).cast("int").alias("copies")))
+    return first.select(
+        "topic",
+        F.floor(F.col("_first") / span).cast("int").alias("kafka_partition"),
+        (F.pmod(F.col("_first"), span) - shift).cast("bigint").alias("kafka_offset"),
+        "value", "published_at", "copies")
 
 
 def _with_phases(df: DataFrame, phases=PHASES) -> DataFrame:
