@@ -227,8 +227,3 @@ def catalog_drift(catalog: DataFrame, decoded: DataFrame) -> DataFrame:
             .when(F.col("_in_catalog").isNull(), F.lit("requests_only")))
     return both.select("codigo_instituicao", "codigo_curso", side.alias("side")) \
         .where(F.col("side").isNotNull())
-
-
-def message_columns(decoded: DataFrame) -> list[str]:
-    """The key columns followed by the decoded fields."""
-    return MESSAGE_KEY + DECODED_FIELDS
