@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitspark.llm import bagminhash, decontamination, language, mixing, toxicity
+from admitspark.llm import bagminhash, decontamination, language, mixing, tokens, toxicity, urls, warc
+from admitspark.session import scratch_path
 from admitspark.sources.tables import read_table
 
+# Hosts, with all their subdomains, and path starts whose pages are wanted or not.
+URL_RULES = {"org/": urls.ALLOW, "example.org/es/": urls.BLOCK, "example.org/en/1": urls.BLOCK,
+             "com/fr/": urls.ALLOW, "com/de/": urls.BLOCK}
+PIECES_FILE = "piece_bpe_32k.model"
+
 
 def _fold(id_col: str, folds: int) -> Column:
     """A document's fold, from the checksum of its id."""
@@ -58,3 +66,27 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Documents drawn into a mixture of as many words as there are, with sources evened out."""
     docs = read_table(spark, root, "documents")
     return mixing.mix_sources(docs, mixing.word_count("text"))
+
+
+def token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Word-piece count of every document; ``tokenizers`` is the vocabulary folder, by default that in TOKENIZER_DIR."""
+    pieces = tokens.read_pieces(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PIECES_FILE))
+    docs = read_table(spark, root, "documents")
+    return (docs.select("doc_id", tokens.token_count("text", *pieces).alias("_n"))
+            .select("doc_id", F.col("_n.tokens").alias("n_tokens"), F.col("_n.unknown").alias("n_unknown")))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to a web archive in the checkpoint folder, and list the records read back from it."""
+    warc.register_warc(spark)
+    folder = scratch_path(spark, "warc")
+    warc.archive_rows(read_table(spark, root, "pages")).write.format("warc").mode("append").save(folder)
+    number = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).cast("long")
+    return spark.read.format("warc").load(folder).select(
+        number("record_id").alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        "payload_digest", F.col("type").alias("record_type"), number("refers_to").alias("refers_to"), "target_uri")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to keep every page, from its URL alone."""
+    return urls.judge_urls(read_table(spark, root, "pages"), URL_RULES)
