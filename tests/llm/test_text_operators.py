@@ -92,7 +92,7 @@ def test_near_duplicates_match_all_pairs(spark):
 
 
 def test_large_mixed_buckets_are_divided_without_losing_pairs(spark, monkeypatch):
-    monkeypatch.setattr(bagminhash, "COMPARED_DIRECTLY", 2)
+    monkeypatch.setattr(bagminhash, "COMPARED_DIRECTLY", 0)
     members = spark.createDataFrame([(7, i, i) for i in range(6)], "key long, id long, class long")
     bands = spark.createDataFrame([(i, [7, 10 + i // 2, 20 + i // 3]) for i in range(6)], "id long, bands array<long>")
     found = {tuple(r) for r in bagminhash._remaining_pairs(members, bands).collect()}
