@@ -8,11 +8,10 @@ random weight level.  A component keeps the first point at a level that the
 count covers.  Two documents agree in a component with a probability equal to
 their weighted Jaccard similarity.
 
-Signatures are cut into bands.  Documents with an equal band are compared
-exactly: first with the ends of their bucket, then, where a bucket still holds
-several classes, with leaders of the other classes if it is large, and at last
-every pair of different classes that shares two bands.  Buckets too large for that are divided by the remaining
-bands instead of being cut short.
+Signatures are cut into bands.  Documents with an equal band share a bucket and
+are compared exactly: first each with the most central member of its bucket,
+then, where a bucket still holds several classes, with every member of another
+class that shares a second band.
 """
 
 from __future__ import annotations
@@ -34,10 +33,6 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 5            # at similarity 0.8 a pair shares no band once in 300,000 cases
 WORDS_AT_ONCE = 200_000
 POINTS_AT_ONCE = 32_768
-COMPARED_DIRECTLY = 64         # members of other classes to face, on average, before a bucket is divided by further bands
-FEW_CLASSES = 8                # buckets with more classes skip the comparison with leaders
-LEADER_TURNS = 1
-SHARED_BANDS = 2
 SHINGLE_BASE = 0x2545F4914F6CDD1D
 
 
@@ -155,48 +150,38 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             .where(weighted_jaccard("_ta", "_tb") >= similarity).select("a", "b"))
 
 
-def _mixed(members: DataFrame, turn: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Buckets that hold several classes: members with what is left to compare, and one leader per class.
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members (key, id, class) of buckets that hold several classes."""
+    keys = members.groupBy("key").agg(F.min("class").alias("_lo"), F.max("class").alias("_hi")).where("_lo != _hi")
+    return members.join(keys.select("key"), "key")
 
-    ``cross`` counts pairs of different classes.  Leaders differ between
-    buckets and turns, so a document meets many members of a class.
-    """
-    groups = members.groupBy("key", "class").agg(
-        F.count("*").alias("n"), F.expr(f"min_by(id, xxhash64(id, key, {turn}))").alias("leader"))
-    sizes = (groups.groupBy("key").agg(F.count("*").alias("classes"), F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("_own"))
-             .where("classes > 1").select("key", "classes", "size", (F.col("size") * F.col("size") - F.col("_own")).alias("cross")))
-    sizes = stored(sizes, "sizes")
-    return members.join(sizes, "key"), groups.join(sizes, "key")
 
+def _head_pairs(shared: DataFrame) -> DataFrame:
+    """Each member of a bucket with its most central member and with that of the smallest id.
 
-def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each member with the leaders of the other classes, in buckets of few classes that are too large to compare directly."""
-    rows, leaders = _mixed(members, turn)
-    large = (F.col("classes") <= FEW_CLASSES) & (F.col("cross") > COMPARED_DIRECTLY * F.col("size"))
-    few = leaders.where(large).select("key", F.col("class").alias("_other"), "leader")
-    return (rows.where(large).join(few, "key").where("class != _other")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")))
+    Central is who meets the most others over all buckets: in a group of
+    edited copies that is the original or a copy close to it, so one
+    comparison per member ties the group together.
+    """
+    central = shared.groupBy("id").agg(F.sum("size").alias("_met"))
+    heads = shared.join(central, "id").groupBy("key").agg(
+        F.max(F.struct("_met", "id"))["id"].alias("head"), F.min("id").alias("low"))
+    return (shared.join(heads, "key").select("id", F.explode(F.array("head", "low")).alias("_end")).where("id != _end")
+            .select(F.least("id", "_end").alias("a"), F.greatest("id", "_end").alias("b")))
 
 
 def _remaining_pairs(members: DataFrame, bands: DataFrame) -> DataFrame:
-    """Pairs of different classes that share at least two buckets.
+    """Pairs of different classes that share at least two bands.
 
-    At similarity 0.8 a pair shares fewer once in 20,000 cases.  A bucket in which members face too many others is first divided by each
-    further band: similar texts share about a third of all bands, texts with
-    only a passage in common few.
+    Buckets that still hold several classes are divided by each further band
+    before their members are paired.  At similarity 0.8 a pair shares fewer
+    than two bands once in 20,000 cases; texts with only a passage in common
+    rarely share as many.
     """
-    rows = _mixed(members)[0]
-    many = rows.where(F.col("cross") > COMPARED_DIRECTLY * F.col("size"))
-    divided = (many.select("id", "class", F.col("key").alias("_k")).join(bands, "id")
+    divided = (_mixed(members).select("id", "class", F.col("key").alias("_k")).join(bands, "id")
                .select("id", "class", "_k", F.explode("bands").alias("_b"))
-               .where("_b != _k").select(F.xxhash64("_k", "_b").alias("key"), "id", "class"))
-    once = _cross_pairs(rows.where(F.col("cross") <= COMPARED_DIRECTLY * F.col("size")))
-    return (once.groupBy("a", "b").count().where(F.col("count") >= SHARED_BANDS).select("a", "b")
-            .unionByName(_cross_pairs(_mixed(divided)[0])))
-
-
-def _cross_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of members of one bucket that belong to different classes."""
+               .where("_b > _k").select(F.xxhash64("_k", "_b").alias("key"), "id", "class"))
+    rows = stored(_mixed(divided), "divided")
     other = rows.select("key", F.col("id").alias("b"), F.col("class").alias("_cb"))
     return (rows.select("key", F.col("id").alias("a"), F.col("class").alias("_ca")).join(other, "key")
             .where("a < b AND _ca != _cb").select("a", "b"))
@@ -218,22 +203,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     bands = stored(seen.where("bands IS NOT NULL").select(F.col("_id").alias("id"), "bands")
                    .join(copies.select("id"), "id", "left_semi").dropDuplicates(["id"]), "distinct")
     keys = bands.select("id", F.explode("bands").alias("key"))
-    buckets = stored(keys.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("size"))
-                     .where("size > 1"), "buckets")
+    buckets = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(keys.join(buckets, "key"), "shared")
-    ends = (shared.select("id", F.explode(F.array("lo", "hi")).alias("_end")).where("id != _end")
-            .select(F.least("id", "_end").alias("a"), F.greatest("id", "_end").alias("b")))
-    links = stored(_linked(ends, texts, similarity), "links")
+    links = stored(_linked(_head_pairs(shared), texts, similarity), "links")
     classes = connected_components(links)
-    several = shared.where("size > 3").select("key", "id")
-    for turn in range(LEADER_TURNS + 1):
-        members = stored(several.join(classes, F.col("id") == F.col("node"), "left")
-                         .select("key", "id", F.coalesce("component", "id").alias("class")), "members")
-        pairs = _leader_pairs(members, turn) if turn < LEADER_TURNS else _remaining_pairs(members, bands)
-        more = stored(_linked(pairs, texts, similarity), "links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            classes = connected_components(links)
+    members = stored(shared.where("size > 2").select("key", "id").join(classes, F.col("id") == F.col("node"), "left")
+                     .select("key", "id", F.coalesce("component", "id").alias("class")), "members")
+    more = stored(_linked(_remaining_pairs(members, bands), texts, similarity), "links")
+    if not more.isEmpty():
+        classes = connected_components(links.unionByName(more))
     classes = copies.join(classes, F.col("id") == F.col("node"), "left").select(
         "_digest", F.coalesce("component", "id").alias("class_id"))
     return (seen.select("_id", "_digest").join(classes, "_digest", "left")

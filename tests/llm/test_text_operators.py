@@ -91,12 +91,11 @@ def test_near_duplicates_match_all_pairs(spark):
     assert bagminhash.near_duplicate_classes(documents(spark, rows).limit(0)).count() == 0
 
 
-def test_large_mixed_buckets_are_divided_without_losing_pairs(spark, monkeypatch):
-    monkeypatch.setattr(bagminhash, "COMPARED_DIRECTLY", 0)
-    members = spark.createDataFrame([(7, i, i) for i in range(6)], "key long, id long, class long")
+def test_pairs_of_other_classes_need_a_second_common_band(spark):
+    members = spark.createDataFrame([(7, i, i % 5) for i in range(6)], "key long, id long, class long")
     bands = spark.createDataFrame([(i, [7, 10 + i // 2, 20 + i // 3]) for i in range(6)], "id long, bands array<long>")
     found = {tuple(r) for r in bagminhash._remaining_pairs(members, bands).collect()}
-    assert found == {(a, b) for a in range(6) for b in range(a + 1, 6) if a // 2 == b // 2 or a // 3 == b // 3}
+    assert found == {(a, b) for a in range(6) for b in range(a + 1, 6) if (a // 2 == b // 2 or a // 3 == b // 3) and a % 5 != b % 5}
 
 
 def test_contamination_matches_brute_force(spark):
