@@ -9,10 +9,20 @@ from admitspark.functions.text import strip_text
 from admitspark.schemas import CODE_WIDTH
 
 
+# Decimal notation with an optional exponent; a cast alone would also read '205f' and '2D'.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _number(c: Column) -> Column:
+    """Text in decimal notation as a double; NULL for anything else."""
+    text = c.cast("string")
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def pad_code(c, width: int = CODE_WIDTH) -> Column:
     """Left-pad a code with zeros to ``width`` characters.
 
@@ -29,7 +39,7 @@ def format_code(c, width: int = CODE_WIDTH) -> Column:
     cut.  NULL, unreadable or non-finite values give NULL (never the text
     'null').
     """
-    number = F.trim(_col(c)).try_cast("double")
+    number = _number(_col(c))
     whole = F.when(~F.isnan(number) & (F.abs(number) < F.lit(9.0e18)),
                    number.try_cast("bigint"))
     return F.when(whole.isNotNull(), F.format_string(f"%0{width}d", whole))
@@ -41,7 +51,7 @@ def cast_option(c) -> Column:
     '2' and '2.0' give 2; NULL, 'Opção' or anything else unreadable gives
     NULL instead of failing the job.
     """
-    number = _col(c).try_cast("double")
+    number = _number(_col(c))
     return F.when(~F.isnan(number) & (F.abs(number) < F.lit(2.0 ** 31)),
                   number.try_cast("int"))
 

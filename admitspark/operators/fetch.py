@@ -50,6 +50,10 @@ def http_transport(method: str, link: str, form_body: str | None,
         return err.code, body
 
 
+PAGES_AT_ONCE = 32      # fetched pages a task holds before passing them on
+_COLUMNS = ["request_link", "method", "form_body", "status", "html", "error", "fetched_at"]
+
+
 def _fetcher(transport: Transport, timeout: float, min_interval: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = 0.0
@@ -65,12 +69,14 @@ def _fetcher(transport: Transport, timeout: float, min_interval: float):
                 try:
                     status, html = transport(method, link, form, timeout)
                 except Exception as exc:  # any transport failure is recorded, not raised
-                    error = f"{type(exc).__name__}: {exc}"[:500]
+                    error = f"{type(exc).__name__}: {exc}"
                 last = time.monotonic()
                 out.append((link, method, form, status, html, error,
                             dt.datetime.now(dt.timezone.utc)))
-            yield pd.DataFrame(out, columns=["request_link", "method", "form_body", "status",
-                                             "html", "error", "fetched_at"])
+                if len(out) >= PAGES_AT_ONCE:
+                    yield pd.DataFrame(out, columns=_COLUMNS)
+                    out = []
+            yield pd.DataFrame(out, columns=_COLUMNS)
     return run
 
 

@@ -52,17 +52,20 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     ``corrupt`` is true when the value is NULL, not valid UTF-8 or not one
     well-formed JSON object (text after the object counts as corrupt); all
     fields are then NULL.  A bare NaN counts
-    as NULL; a numeric course code becomes its text.
+    as NULL; a numeric course code becomes its text.  A ``dados`` that is not
+    an object gives NULL fields but leaves the message well formed.
     """
+    strict = {"allowSingleQuotes": "false"}
     text = F.col("value").cast("string")
-    schema = T.StructType(REQUEST_VALUE.fields + [T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt",
-                                        "mode": "PERMISSIVE"})
-    staged = messages.select(*[c for c in messages.columns], parsed.alias("_j"),
-                             F.is_valid_utf8(text).alias("_utf8"), text.alias("_text"))
-    one_object = F.col("_text").rlike(r"(?s)^\s*\{.*\}\s*$")
-    corrupt = (F.col("value").isNull() | ~F.col("_utf8") | F.col("_j").isNull()
-               | F.col("_j._corrupt").isNotNull() | ~F.coalesce(one_object, F.lit(False)))
+    outer = T.StructType([T.StructField(f.name, T.StringType()) for f in REQUEST_VALUE.fields])
+    parsed = F.from_json(text, outer, strict)
+    # As the only element of an array, the text must be one whole object and nothing else.
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    staged = messages.select(
+        *messages.columns,
+        parsed.withField("dados", F.from_json(parsed["dados"], REQUEST_VALUE["dados"].dataType, strict)).alias("_j"),
+        F.is_valid_utf8(text).alias("_utf8"), F.coalesce(F.size(objects) == 1, F.lit(False)).alias("_one"))
+    corrupt = F.col("value").isNull() | ~F.col("_utf8") | ~F.col("_one")
     ok = ~corrupt
 
     def field(path: str) -> F.Column:

@@ -21,6 +21,17 @@ from admitspark.sources.csv import csv_sink
 PARTITION_BY = ("fase",)
 
 
+def _write_partitioned(table: DataFrame, path: str, partition_by) -> None:
+    """Store a table in folders named after its columns' values.
+
+    Folder names can't tell an empty text from NULL, so the columns stay in the
+    files too and the folders use copies, named ``<column>_pasta``.
+    """
+    for name in partition_by:
+        table = table.withColumn(f"{name}_pasta", F.col(name))
+    table.write.mode("overwrite").partitionBy(*[f"{name}_pasta" for name in partition_by]).parquet(path)
+
+
 def write_clean_applicants(raw: DataFrame, path: str, partition_by=PARTITION_BY) -> dict:
     """Store the cleaned applications; return header and NULL-name rows removed."""
     seen = Observation("clean_applicants")
@@ -28,8 +39,7 @@ def write_clean_applicants(raw: DataFrame, path: str, partition_by=PARTITION_BY)
     observed = raw.observe(seen, F.count_if(nome == F.lit(HEADER_LABEL)).alias("header_rows"),
                            F.count_if(nome.isNull()).alias("null_name_rows"),
                            F.count(F.lit(1)).alias("input_rows"))
-    cleaning.clean_applicants(observed).write.mode("overwrite").partitionBy(*partition_by) \
-        .parquet(path)
+    _write_partitioned(cleaning.clean_applicants(observed), path, partition_by)
     return seen.get
 
 
@@ -49,8 +59,7 @@ def write_clean_placed(raw: DataFrame, path: str, only_footer: bool = False,
     marked = cleaning.mark_empty_groups(kept, only_footer=only_footer).observe(
         seen_marked, F.count_if(nome == F.lit(FOOTER_LABEL)).alias("footer_rows"),
         F.count_if(nome == F.lit(PLACEHOLDER_LABEL)).alias("placeholder_rows"))
-    cleaning.drop_footer_rows(marked).select(*cleaning.PLACED_COLUMNS) \
-        .write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _write_partitioned(cleaning.drop_footer_rows(marked).select(*cleaning.PLACED_COLUMNS), path, partition_by)
     return {**seen_raw.get, **seen_marked.get}
 
 
@@ -68,7 +77,7 @@ def write_phased_cutoffs(spark: SparkSession, source: str, target: str) -> None:
 
 def write_clean_cutoffs(phased: DataFrame, path: str, partition_by=PARTITION_BY) -> None:
     """Store the cleaned cut-off table."""
-    cleaning.clean_cutoffs(phased).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _write_partitioned(cleaning.clean_cutoffs(phased), path, partition_by)
 
 
 def write_course_statistics_csv(applicants: DataFrame, placed: DataFrame, path: str) -> None:
