@@ -11,7 +11,7 @@ their weighted Jaccard similarity.
 Signatures are cut into bands.  Documents with an equal band share a bucket and
 are compared exactly: first each with the most central member of its bucket,
 then, where a bucket still holds several classes, with every member of another
-class that shares a second band.
+class whose sketch, a longer signature of one bit per component, is close enough.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from admitspark.tasks import ship_with_tasks
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 5            # at similarity 0.8 a pair shares no band once in 300,000 cases
+SKETCH_BITS = 2048
+BLOCK = 2000                   # members of a bucket that one task compares with the whole bucket
 WORDS_AT_ONCE = 200_000
 POINTS_AT_ONCE = 32_768
 SHINGLE_BASE = 0x2545F4914F6CDD1D
@@ -109,6 +111,29 @@ def _band_lists(texts: pa.Array) -> pa.Array:
     return pa.compute.if_else(pa.array(np.diff(places) > 0), lists, pa.scalar(None, lists.type))
 
 
+def sketch_bits(signature: np.ndarray) -> np.ndarray:
+    """One bit per value, packed into 64-bit numbers; unequal values have unequal bits half of the time."""
+    return np.packbits((mix64(signature.view(np.uint64)) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+
+
+def most_unlike_bits(similarity: float, bits: int = SKETCH_BITS) -> int:
+    """Unequal sketch bits that a pair of this similarity exceeds once in 30,000 cases (four deviations)."""
+    share = (1 - similarity) / 2
+    return int(bits * share + 4 * (bits * share * (1 - share)) ** 0.5)
+
+
+def _sketch_lists(texts: pa.Array) -> pa.Array:
+    """Sketch of each text that has words."""
+    hashes, places = word_hashes(*text_buffer(texts))
+    out = np.zeros((len(texts), SKETCH_BITS // 64), dtype=np.int64)
+    for a, b in row_ranges(places, WORDS_AT_ONCE):
+        part = places[a:b + 1]
+        if part[-1] > part[0]:
+            found = shingle_counts(hashes[part[0]:part[-1]], part - part[0])
+            out[a:b] = sketch_bits(signatures(*found, b - a, SKETCH_BITS))
+    return pa.FixedSizeListArray.from_arrays(pa.array(out.ravel()), out.shape[1]).cast(pa.list_(pa.int64()))
+
+
 def _overlaps(first: pa.Array, second: pa.Array) -> np.ndarray:
     """Exact weighted Jaccard similarity of each pair of texts."""
     sides = []
@@ -168,21 +193,29 @@ def _head_pairs(shared: DataFrame) -> DataFrame:
             .select(F.least("id", "_end").alias("a"), F.greatest("id", "_end").alias("b")))
 
 
-def _remaining_pairs(members: DataFrame, bands: DataFrame) -> DataFrame:
-    """Pairs of different classes that share at least two bands.
+def _remaining_pairs(members: DataFrame, bands: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different classes in one bucket whose sketches leave a link possible.
 
-    Buckets that still hold several classes are divided by each further band
-    before their members are paired.  At similarity 0.8 a pair shares fewer
-    than two bands once in 20,000 cases; texts with only a passage in common
-    rarely share as many.
+    The join compares sketches itself, so that pairs which cannot be links never
+    become rows.  A pair is formed in the first bucket that it shares, and large
+    buckets are compared in blocks of ``BLOCK`` members, each by a task of its own.
     """
-    divided = (_mixed(members).select("id", "class", F.col("key").alias("_k")).join(bands, "id")
-               .select("id", "class", "_k", F.explode("bands").alias("_b"))
-               .where("_b > _k").select(F.xxhash64("_k", "_b").alias("key"), "id", "class"))
-    rows = stored(_mixed(divided), "divided")
-    other = rows.select("key", F.col("id").alias("b"), F.col("class").alias("_cb"))
-    return (rows.select("key", F.col("id").alias("a"), F.col("class").alias("_ca")).join(other, "key")
-            .where("a < b AND _ca != _cb").select("a", "b"))
+    mixed = stored(_mixed(members), "mixed")
+    sketches = texts.join(mixed.select(F.col("id").alias("_id")).distinct(), "_id", "left_semi").select(
+        F.col("_id").alias("id"), F.arrow_udf(_sketch_lists, "array<bigint>")("_text").alias("sketch"))
+    rows = stored(mixed.join(sketches.join(bands, "id"), "id").select(
+        "key", "id", "class", "sketch", F.filter("bands", lambda b: b < F.col("key")).alias("earlier"),
+        F.ceil(F.col("size") / BLOCK).alias("_blocks")), "compared")
+    one = rows.select("key", F.pmod(F.xxhash64("id"), "_blocks").alias("_block"), F.col("id").alias("a"),
+                      F.col("class").alias("_ca"), F.col("sketch").alias("_sa"), F.col("earlier").alias("_ea"))
+    other = rows.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_block"),
+                        F.col("id").alias("b"), F.col("class").alias("_cb"), F.col("sketch").alias("_sb"),
+                        F.col("earlier").alias("_eb"))
+    unlike = sum((F.bit_count(F.col("_sa")[i].bitwiseXOR(F.col("_sb")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return (one.join(other, ["key", "_block"])
+            .where((F.col("a") < F.col("b")) & (F.col("_ca") != F.col("_cb")) & (unlike <= most_unlike_bits(similarity))
+                   & ~F.arrays_overlap("_ea", "_eb"))
+            .select("a", "b"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -205,9 +238,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     shared = stored(keys.join(buckets, "key"), "shared")
     links = stored(_linked(_head_pairs(shared), texts, similarity), "links")
     classes = connected_components(links)
-    members = stored(shared.where("size > 2").select("key", "id").join(classes, F.col("id") == F.col("node"), "left")
-                     .select("key", "id", F.coalesce("component", "id").alias("class")), "members")
-    more = stored(_linked(_remaining_pairs(members, bands), texts, similarity), "links")
+    members = stored(shared.where("size > 2").join(classes, F.col("id") == F.col("node"), "left")
+                     .select("key", "id", "size", F.coalesce("component", "id").alias("class")), "members")
+    more = stored(_linked(_remaining_pairs(members, bands, texts, similarity), texts, similarity), "links")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
     classes = copies.join(classes, F.col("id") == F.col("node"), "left").select(

@@ -91,11 +91,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert bagminhash.near_duplicate_classes(documents(spark, rows).limit(0)).count() == 0
 
 
-def test_pairs_of_other_classes_need_a_second_common_band(spark):
-    members = spark.createDataFrame([(7, i, i % 5) for i in range(6)], "key long, id long, class long")
-    bands = spark.createDataFrame([(i, [7, 10 + i // 2, 20 + i // 3]) for i in range(6)], "id long, bands array<long>")
-    found = {tuple(r) for r in bagminhash._remaining_pairs(members, bands).collect()}
-    assert found == {(a, b) for a in range(6) for b in range(a + 1, 6) if (a // 2 == b // 2 or a // 3 == b // 3) and a % 5 != b % 5}
+def test_pairs_of_other_classes_are_found_once_in_any_number_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(bagminhash, "BLOCK", 4)
+    rng, rows = random.Random(8), []
+    for i in range(30):
+        words = prose(50 + i % 2, 200).split()
+        for _ in range(i // 4):
+            words[rng.randrange(200)] = f"neu{rng.random()}"
+        rows.append((i, " ".join(words)))
+    shingles = {i: Counter(tuple(w[k:k + 5]) for k in range(196)) for i, t in rows for w in [fold(t)]}
+    share = {(a, b): sum((shingles[a] & shingles[b]).values()) / sum((shingles[a] | shingles[b]).values())
+             for a in range(30) for b in range(a + 1, 30) if a % 3 != b % 3}
+    members = spark.createDataFrame([(key, i, 30, i % 3) for key in (7, 9) for i in range(30)], "key long, id long, size long, class long")
+    bands = spark.createDataFrame([(i, [9, 7]) for i in range(30)], "id long, bands array<long>")
+    texts = spark.createDataFrame(rows, "_id long, _text string")
+    found = [tuple(r) for r in bagminhash._remaining_pairs(members, bands, texts, 0.8).collect()]
+    assert len(found) == len(set(found))
+    assert {p for p, s in share.items() if s >= 0.8} <= set(found) <= {p for p, s in share.items() if s >= 0.6}
 
 
 def test_contamination_matches_brute_force(spark):
