@@ -173,6 +173,26 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             .where(weighted_jaccard("_ta", "_tb") >= similarity).select("a", "b"))
 
 
+def _alike(first: str, second: str, similarity: float) -> Column:
+    """Whether two sketches leave it possible that their texts are similar enough."""
+    one, other = F.col(first), F.col(second)
+    unlike = sum((F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return unlike <= most_unlike_bits(similarity)
+
+
+def _promising(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) worth comparing by text, so that few texts need to be moved."""
+    return (pairs.distinct().join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("_sa")), "a")
+            .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("_sb")), "b")
+            .where(_alike("_sa", "_sb", similarity)).select("a", "b"))
+
+
+def _sketches(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """Sketch of each text whose id is listed."""
+    return texts.join(ids.select(F.col("id").alias("_id")).distinct(), "_id", "left_semi").select(
+        F.col("_id").alias("id"), F.arrow_udf(_sketch_lists, "array<bigint>")("_text").alias("sketch"))
+
+
 def _mixed(members: DataFrame) -> DataFrame:
     """Members (key, id, class) of buckets that hold several classes."""
     keys = members.groupBy("key").agg(F.min("class").alias("_lo"), F.max("class").alias("_hi")).where("_lo != _hi")
@@ -193,17 +213,14 @@ def _head_pairs(shared: DataFrame) -> DataFrame:
             .select(F.least("id", "_end").alias("a"), F.greatest("id", "_end").alias("b")))
 
 
-def _remaining_pairs(members: DataFrame, bands: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _remaining_pairs(members: DataFrame, bands: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """Pairs of different classes in one bucket whose sketches leave a link possible.
 
     The join compares sketches itself, so that pairs which cannot be links never
     become rows.  A pair is formed in the first bucket that it shares, and large
     buckets are compared in blocks of ``BLOCK`` members, each by a task of its own.
     """
-    mixed = stored(_mixed(members), "mixed")
-    sketches = texts.join(mixed.select(F.col("id").alias("_id")).distinct(), "_id", "left_semi").select(
-        F.col("_id").alias("id"), F.arrow_udf(_sketch_lists, "array<bigint>")("_text").alias("sketch"))
-    rows = stored(mixed.join(sketches.join(bands, "id"), "id").select(
+    rows = stored(_mixed(members).join(sketches.join(bands, "id"), "id").select(
         "key", "id", "class", "sketch", F.filter("bands", lambda b: b < F.col("key")).alias("earlier"),
         F.ceil(F.col("size") / BLOCK).alias("_blocks")), "compared")
     one = rows.select("key", F.pmod(F.xxhash64("id"), "_blocks").alias("_block"), F.col("id").alias("a"),
@@ -211,9 +228,8 @@ def _remaining_pairs(members: DataFrame, bands: DataFrame, texts: DataFrame, sim
     other = rows.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_block"),
                         F.col("id").alias("b"), F.col("class").alias("_cb"), F.col("sketch").alias("_sb"),
                         F.col("earlier").alias("_eb"))
-    unlike = sum((F.bit_count(F.col("_sa")[i].bitwiseXOR(F.col("_sb")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
     return (one.join(other, ["key", "_block"])
-            .where((F.col("a") < F.col("b")) & (F.col("_ca") != F.col("_cb")) & (unlike <= most_unlike_bits(similarity))
+            .where((F.col("a") < F.col("b")) & (F.col("_ca") != F.col("_cb")) & _alike("_sa", "_sb", similarity)
                    & ~F.arrays_overlap("_ea", "_eb"))
             .select("a", "b"))
 
@@ -236,11 +252,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     keys = bands.select("id", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(keys.join(buckets, "key"), "shared")
-    links = stored(_linked(_head_pairs(shared), texts, similarity), "links")
+    sketches = stored(_sketches(shared, texts), "sketches")
+    links = stored(_linked(_promising(_head_pairs(shared), sketches, similarity), texts, similarity), "links")
     classes = connected_components(links)
     members = stored(shared.where("size > 2").join(classes, F.col("id") == F.col("node"), "left")
                      .select("key", "id", "size", F.coalesce("component", "id").alias("class")), "members")
-    more = stored(_linked(_remaining_pairs(members, bands, texts, similarity), texts, similarity), "links")
+    more = stored(_linked(_remaining_pairs(members, bands, sketches, similarity), texts, similarity), "links")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
     classes = copies.join(classes, F.col("id") == F.col("node"), "left").select(

@@ -105,7 +105,7 @@ def test_pairs_of_other_classes_are_found_once_in_any_number_of_blocks(spark, mo
     members = spark.createDataFrame([(key, i, 30, i % 3) for key in (7, 9) for i in range(30)], "key long, id long, size long, class long")
     bands = spark.createDataFrame([(i, [9, 7]) for i in range(30)], "id long, bands array<long>")
     texts = spark.createDataFrame(rows, "_id long, _text string")
-    found = [tuple(r) for r in bagminhash._remaining_pairs(members, bands, texts, 0.8).collect()]
+    found = [tuple(r) for r in bagminhash._remaining_pairs(members, bands, bagminhash._sketches(members, texts), 0.8).collect()]
     assert len(found) == len(set(found))
     assert {p for p, s in share.items() if s >= 0.8} <= set(found) <= {p for p, s in share.items() if s >= 0.6}
 
