@@ -6,6 +6,7 @@ names clash with the operators' own.  All texts are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -178,6 +179,37 @@ def test_piece_counts_equal_those_of_built_pieces():
     assert counter.count("ab  zz\nab") == (3, 1)
 
 
+def test_piece_counts_follow_a_real_vocabulary():
+    import sentencepiece
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = {model.id_to_piece(i) for i in range(model.get_piece_size())
+              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    longest = max(map(len, pieces))
+
+    def greedy(word):
+        rest, n = "▁" + word, 0
+        while rest:
+            size = next((k for k in range(longest, 0, -1) if len(rest) >= k and rest[:k] in pieces), 0)
+            n += 1 if size else len(rest[0].encode())
+            rest = rest[size or 1:]
+        return n
+
+    counter = tokens.PieceCounter(*tokens.read_pieces(path))
+    assert counter.count("2019") == (5, 0)
+    rng = random.Random(5)
+    letters = "aeinorst" * 4 + "0129.,-ñçêßéЖж" + "中文的𓀀𓀁😀▁\u0378"
+    words = ["ñandú", "ça", "être", "这是一个没有空格的句子", "𓀀", "a▁b", "▁▁x"]
+    words += ["".join(rng.choices(letters, k=rng.randint(1, 14))) for _ in range(5000)]
+    for word in words:
+        assert counter.pieces(word) == greedy(word), word
+
+
+def test_characters_without_a_piece_count_their_bytes():
+    counter = tokens.PieceCounter(["ab"], ["abc", "c"], by_bytes=True)      # no bare word mark: three bytes
+    assert [counter.pieces(w) for w in ("ab", "abab", "cé", "aé", "abc", "aabc")] == [1, 3, 6, 6, 2, 5]
+
+
 def test_preference_pairs_share_one_prompt(spark):
     # Made-up chat turns.
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", "<|end|> more"), (1, 3, "assistant", "yes"),
