@@ -117,6 +117,21 @@ def test_reingested_links_replace_their_rows(spark):
     assert got == [("L1", 1, "new"), ("L2", 1, "keep")]
 
 
+def test_extracted_rows_are_added_once(spark):
+    columns = ["codigo_instituicao", "nome"]
+    stored = spark.createDataFrame([(7, "140", "Ana"), (8, "0140", "Rui"), (9, None, None)],
+                                   "seq long, codigo_instituicao string, nome string")
+    # Two requests for one page, which lists two namesakes called Rui.
+    page = [("0140", "Ana"), ("0140", "Rui"), ("0140", "Rui"), ("0140", "Eva"), ("12345", "Gil"), (None, None)]
+    extracted = spark.createDataFrame([("t", 0, offset, *row) for offset in (1, 2) for row in page],
+                                      "topic string, kafka_partition int, kafka_offset long, "
+                                      "codigo_instituicao string, nome string")
+    got = extraction.add_extracted_rows(stored, extracted, columns).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (7, "140", "Ana"), (8, "0140", "Rui"), (9, None, None),
+        (None, "0140", "Rui"), (None, "0140", "Eva"), (None, "12345", "Gil")]))
+
+
 def test_attempt_order_packs_time_and_id_exactly(spark):
     rows = [(dt.datetime(2024, 7, 22, 10, 0, 0, 1), 9223372036854775807),
             (dt.datetime(2024, 7, 22, 10, 0, 0, 1), -9223372036854775808),
