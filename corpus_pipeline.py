@@ -16,6 +16,14 @@ from admitspark.llm.tables import stored
 from admitspark.sources.tables import read_table
 
 
+ROW = "_row_key"
+
+
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a key per row, since ``doc_id`` can be missing or repeated."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is below one half."""
     model = jobs.fit_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
@@ -28,15 +36,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    classes = bagminhash.near_duplicate_classes(docs)
-    return docs.join(classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each near-duplicate class: that with the smallest id, or any if none has an id."""
+    rows = _with_row_key(docs)
+    classes = bagminhash.near_duplicate_classes(rows, id_col=ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = classes.join(rows.select(ROW, "doc_id"), ROW).groupBy("class_id").agg(F.min_by(ROW, order).alias(ROW))
+    return rows.join(kept.select(ROW), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth is benchmark text."""
-    found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    rows = _with_row_key(docs)
+    found = decontamination.contamination(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW)
+    return rows.join(found.where("contaminated").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

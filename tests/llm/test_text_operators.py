@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from admitspark.llm import (bagminhash, components, decontamination, language, mixing, piecewise, preference, textbytes,
                             tokens, toxicity, urls)
 
@@ -92,6 +93,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert bagminhash.near_duplicate_classes(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_stages_keep_rows_with_missing_and_repeated_ids(spark, tmp_path):
+    alone, twice, thrice, leaked = (prose(seed, 40) for seed in (61, 62, 63, 64))
+    docs = spark.createDataFrame([(None, alone), (1, twice), (1, twice), (None, thrice), (5, thrice), (4, thrice),
+                                  (None, leaked), (7, leaked + " " + prose(65, 4)), (7, prose(66, 40))],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = Counter(map(tuple, kept.collect()))
+    assert found[None, alone] == found[1, twice] == found[4, thrice] == found[7, prose(66, 40)] == 1
+    assert sum(found.values()) == 5
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = Counter(map(tuple, corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()))
+    assert clean == Counter(map(tuple, docs.where(~F.col("text").startswith(leaked)).collect()))
+
+
 def test_pairs_of_other_classes_are_found_once_in_any_number_of_blocks(spark, monkeypatch):
     monkeypatch.setattr(bagminhash, "BLOCK", 4)
     rng, rows = random.Random(8), []
