@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitspark.llm import bagminhash, decontamination, language, mixing, tokens, toxicity, urls, warc
+from admitspark.llm import bagminhash, decontamination, language, mixing, records, tokenids, tokens, toxicity, urls, warc
 from admitspark.session import scratch_path
 from admitspark.sources.tables import read_table
 
@@ -15,6 +17,8 @@ from admitspark.sources.tables import read_table
 URL_RULES = {"org/": urls.ALLOW, "example.org/es/": urls.BLOCK, "example.org/en/1": urls.BLOCK,
              "com/fr/": urls.ALLOW, "com/de/": urls.BLOCK}
 PIECES_FILE = "piece_bpe_32k.model"
+WORDS_FILE = "word_bpe_49k.json"
+END_ID = 2
 
 
 def _fold(id_col: str, folds: int) -> Column:
@@ -90,3 +94,19 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether to keep every page, from its URL alone."""
     return urls.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def token_records(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of every document to binary records in the checkpoint folder, and list what is read back.
+
+    ``tokenizers`` is the vocabulary folder, by default that in TOKENIZER_DIR.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], WORDS_FILE), encoding="utf-8") as file:
+        vocabulary = file.read()
+    width = tokenids.TokenEncoder(vocabulary, END_ID).width
+    folder = scratch_path(spark, "token-records")
+    records.write_records(read_table(spark, root, "documents").select("doc_id", "text"), folder, "doc_id",
+                          tokenids.token_serializer(vocabulary, "text", END_ID), unit=width)
+    checksum = F.arrow_udf(lambda ids: pa.array(map(zlib.crc32, tokenids.widen(ids, width).to_pylist()), pa.int64()), "long")
+    return records.read_records(spark, folder).select(
+        "doc_id", "start", F.col("size").alias("n_tokens"), checksum("record").alias("ids_crc32"))
