@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitspark.llm import bagminhash, decontamination, language, mixing, records, tokenids, tokens, toxicity, urls, warc
+from admitspark.llm import (bagminhash, decontamination, divergence, language, mixing, ranking, records, tokenids, tokens, toxicity,
+                            urls, warc)
 from admitspark.session import scratch_path
 from admitspark.sources.tables import read_table
 
@@ -110,3 +111,13 @@ def token_records(spark: SparkSession, root: str, tokenizers: str | None = None)
     checksum = F.arrow_udf(lambda ids: pa.array(map(zlib.crc32, tokenids.widen(ids, width).to_pylist()), pa.int64()), "long")
     return records.read_records(spark, folder).select(
         "doc_id", "start", F.col("size").alias("n_tokens"), checksum("record").alias("ids_crc32"))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ in their words, over all documents."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranking.rank_texts(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

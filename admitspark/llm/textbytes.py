@@ -74,18 +74,19 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_pieces(data: np.ndarray, offsets: np.ndarray,
-                piece: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def word_pieces(data: np.ndarray, offsets: np.ndarray, piece: int = PIECE_BYTES,
+                fold: np.ndarray = FOLD) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Yield (start, folded bytes, word starts, word ends) for pieces cut between words.
 
     ``start`` is the piece's place in ``data``; word bounds count from there.
-    A word never runs from one text into the next.
+    A word never runs from one text into the next.  ``fold`` says which bytes
+    are in words, and what they count as.
     """
     at, total = 0, len(data)
     while at < total:
         end = min(at + piece, total)
         while end < total:              # move the cut to the next gap between words
-            ahead = FOLD[data[end:end + 4096]]
+            ahead = fold[data[end:end + 4096]]
             first = int(np.searchsorted(offsets, end))
             stop = int(offsets[first]) - end if first < len(offsets) else total - end
             gap = np.flatnonzero(ahead == 0)
@@ -93,7 +94,7 @@ def word_pieces(data: np.ndarray, offsets: np.ndarray,
             end += step
             if len(gap) and step == gap[0] or step == stop:
                 break
-        folded = FOLD[data[at:end]]
+        folded = fold[data[at:end]]
         inside = folded != 0
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
