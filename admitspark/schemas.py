@@ -94,6 +94,14 @@ SIGNATURE_MANIFEST = T.StructType([
     T.StructField("assinatura", _S),
 ])
 
+# Successive answers of the site to a request, in the order of response_id.
+SITE_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("request_link", _S),
+    T.StructField("method", _S), T.StructField("form_body", _S),
+    T.StructField("delay_ms", T.IntegerType()), T.StructField("status", T.IntegerType()),
+    T.StructField("html", _S), T.StructField("error", _S),
+])
+
 # Decoded request message: the JSON value of both topics in one shape.
 REQUEST_VALUE = T.StructType([
     T.StructField("tipo", _S), T.StructField("link", _S), T.StructField("fase", _S),
@@ -113,4 +121,5 @@ TABLES = {
     "placed_rows": PLACED_ROWS,
     "file_blobs": FILE_BLOBS,
     "signature_manifest": SIGNATURE_MANIFEST,
+    "site_responses": SITE_RESPONSES,
 }
