@@ -42,17 +42,34 @@ def render_template(template: str, **cols) -> F.Column:
     return F.concat(*parts)
 
 
+# Quoted texts, whose content is no token, and the non-numbers beside NaN that Spark's JSON reader lets pass.
+_QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_INFINITE = r"INF|Infinity"
+
+
 def _no_nan(c: F.Column) -> F.Column:
     return F.when(c != F.lit(_BARE_NAN), c)
 
 
+def _has_infinity(text: F.Column) -> F.Column:
+    """Whether JSON text holds an infinite number, which no JSON value is."""
+    return F.when(text.rlike(_INFINITE), F.regexp_replace(text, _QUOTED, "").rlike(_INFINITE)).otherwise(F.lit(False))
+
+
+def _code_text(code: F.Column, form: F.Column, key: str) -> F.Column:
+    """A code as text: that of a JSON number is its whole part in plain digits, a quoted one stays as it is."""
+    number = form.rlike(rf'"{key}"\s*:\s*-?[0-9]') & code.rlike(r"[.eE]")
+    whole = F.coalesce(code.try_cast("decimal(38,6)").try_cast("decimal(32,0)").cast("string"), code)
+    return F.when(number, whole).otherwise(code)
+
+
 def decode_requests(messages: DataFrame) -> DataFrame:
     """Decode each message value into typed request fields.
 
     ``corrupt`` is true when the value is NULL, not valid UTF-8 or not one
     well-formed JSON object (text after the object counts as corrupt); all
     fields are then NULL.  A bare NaN counts
-    as NULL; a numeric course code becomes its text.  A ``dados`` that is not
+    as NULL, an infinite number is no JSON; a numeric code becomes its whole part as text.  A ``dados`` that is not
     an object gives NULL fields but leaves the message well formed.
     """
     strict = {"allowSingleQuotes": "false"}
@@ -64,7 +81,8 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     staged = messages.select(
         *messages.columns,
         parsed.withField("dados", F.from_json(parsed["dados"], REQUEST_VALUE["dados"].dataType, strict)).alias("_j"),
-        F.is_valid_utf8(text).alias("_utf8"), F.coalesce(F.size(objects) == 1, F.lit(False)).alias("_one"))
+        parsed["dados"].alias("_form"), F.is_valid_utf8(text).alias("_utf8"),
+        (F.coalesce(F.size(objects) == 1, F.lit(False)) & ~_has_infinity(text)).alias("_one"))
     corrupt = F.col("value").isNull() | ~F.col("_utf8") | ~F.col("_one")
     ok = ~corrupt
 
@@ -74,7 +92,8 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     decoded = staged.select(
         *[c for c in messages.columns],
         field("tipo").alias("tipo"), field("link").alias("link"), field("fase").alias("fase"),
-        field("dados.CodCurso").alias("cod_curso"), field("dados.CodEstab").alias("cod_estab"),
+        _code_text(field("dados.CodCurso"), F.col("_form"), "CodCurso").alias("cod_curso"),
+        _code_text(field("dados.CodEstab"), F.col("_form"), "CodEstab").alias("cod_estab"),
         field("dados.CodR").try_cast("double").try_cast("int").alias("cod_r"),
         field("dados.search").alias("search"),
         field("nome_curso").alias("nome_curso"),

@@ -8,9 +8,11 @@ read from their earliest offset, with the declared message schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from admitspark.operators import extraction, html, pages, requests
+from admitspark.operators import extraction, fetch, html, pages, requests
 from admitspark.schemas import ROUTE_APPLICANTS, ROUTE_CUTOFFS, ROUTE_PLACED
+from admitspark.session import scratch_path
 from admitspark.sources.tables import read_table
 
 # URL prefix of the admissions site's result pages for the planned year.
@@ -78,6 +80,15 @@ def retry_failed_fetches(spark: SparkSession, root: str) -> DataFrame:
     return pages.retry_failed_fetches(_routed(spark, root), read_table(spark, root, "fetched_pages"))
 
 
+def live_fetch_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every attempt at every routed request, asked of the recorded site and stored first."""
+    attempts = fetch.fetch_with_retries(spark, _routed(spark, root), scratch_path(spark, "attempts"),
+                                        fetch.recorded_site(read_table(spark, root, "site_responses")))
+    return attempts.select(
+        F.col("request_link").alias("link"), "form_body", "attempt", "method", "status", "html", "error",
+        F.coalesce(F.col("status") == pages.OK_STATUS, F.lit(False)).alias("ok"))
+
+
 def html_table_rows(spark: SparkSession, root: str) -> DataFrame:
     """Cell texts of the first table of every good page."""
     return html.html_table_rows(read_table(spark, root, "fetched_pages"))

@@ -9,11 +9,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
+import time
 
+import pyarrow.parquet as pq
 import pytest
 
-from admitspark.operators import cleaning, fetch, requests
-from admitspark.plans import writes
+from admitspark.operators import cleaning, fetch, pages, requests
+from admitspark.plans import ingestion, writes
 from admitspark.schemas import APPLICANT_ROWS, PLACED_ROWS, REQUEST_MESSAGES
 
 
@@ -50,8 +53,8 @@ def test_rounds_stop_at_success_or_three_attempts(spark, tmp_dir):
         raise ConnectionError("refused")
 
     store = os.path.join(tmp_dir, "store")
-    attempts = fetch.fetch_with_retries(spark, routed_messages(spark), store, transport,
-                                        max_rounds=3, timeout=1.0).collect()
+    attempts = fetch.fetch_with_retries(spark, routed_messages(spark), store,
+                                        fetch.live_site(transport, timeout=1.0, rate=200.0)).collect()
     per_link = {}
     for a in attempts:
         per_link.setdefault(a.request_link.rsplit("/", 1)[-1], []).append(a)
@@ -59,6 +62,66 @@ def test_rounds_stop_at_success_or_three_attempts(spark, tmp_dir):
                                                       "missing": 3, "down": 3}
     assert all(a.status is None and a.error.startswith("ConnectionError") for a in per_link["down"])
     assert len({a.fetch_id for a in attempts}) == len(attempts)
+    assert sorted(a.attempt for a in per_link["down"]) == [1, 2, 3]
+    again = fetch.fetch_with_retries(spark, routed_messages(spark), store, fetch.live_site(lambda *request: 1 / 0))
+    assert again.count() == len(attempts)       # nothing is left to fetch
+
+
+class Clock:
+    """A clock that moves only when someone sleeps on it or works."""
+
+    def __init__(self, now: float):
+        self.now = now
+
+    def time(self) -> float:
+        return self.now
+
+    def sleep(self, seconds: float) -> None:
+        self.now += seconds
+
+
+def test_all_tasks_together_keep_to_one_rate():
+    draw, rate, tasks = random.Random(4), 5.0, 7
+    started = []
+    for task in range(tasks):
+        clock = Clock(1_720_000_000 + draw.random() * 20)       # tasks start at different moments
+        turn = fetch.turns(task, tasks, rate, clock)
+        for _ in range(40):
+            next(turn)
+            started.append(clock.now)
+            clock.sleep(draw.choice([0.0, 0.01, 0.3, 4.0]))     # the time that a fetch takes
+    started.sort()
+    assert min(b - a for a, b in zip(started, started[1:])) > 0.999 / rate
+
+
+def test_a_fetch_ends_at_its_deadline():
+    began = time.monotonic()
+    with pytest.raises(TimeoutError):
+        fetch.within(0.2, lambda: time.sleep(5))
+    assert time.monotonic() - began < 2
+    assert fetch.within(5, lambda: 7) == 7
+    with pytest.raises(ZeroDivisionError):
+        fetch.within(5, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_recorded_answers_come_in_turn(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    answers = {}
+    for r in sorted(pq.read_table(f"{root}/site_responses.parquet").to_pylist(), key=lambda r: r["response_id"]):
+        late = r["delay_ms"] > 30000
+        answers.setdefault((r["request_link"], r["form_body"]), []).append((None, None) if late else (r["status"], r["html"]))
+    expected = set()
+    for r in pages.request_identities(ingestion._routed(spark, root)).collect():
+        given = answers.get((r.link, r.form_body), [(None, None)])
+        for attempt in (1, 2, 3):
+            status, html = given[min(attempt, len(given)) - 1]
+            expected.add((r.link, r.form_body, attempt, "POST" if r.form_body else "GET", status, html, status == 200))
+            if status == 200:
+                break
+    found = ingestion.live_fetch_pages(spark, root).collect()
+    assert all(r.error is not None for r in found if r.status is None)
+    assert len(found) == len(expected) and {(*r[:6], r.ok) for r in found} == expected
 
 
 def test_writes_report_removed_rows(spark, tmp_dir):

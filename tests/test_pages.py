@@ -145,3 +145,8 @@ def test_attempt_order_packs_time_and_id_exactly(spark):
     by_order = [r.fetch_id for r in sorted(out, key=lambda r: r.o)]
     by_pair = [r.fetch_id for r in sorted(out, key=lambda r: (r.fetched_at, r.fetch_id))]
     assert by_order == by_pair
+
+
+def test_a_self_closed_table_is_an_empty_first_table():
+    page = "<p>x<table class='a'/><table><tr><td>t</td></tr><tr><td>next</td></tr></table>"
+    assert html.parse_first_table(page) == (True, None, [])

@@ -97,3 +97,17 @@ def test_dedup_keeps_first_delivery(spark):
     got = sorted((r.topic, r.kafka_partition, r.kafka_offset, r.copies)
                  for r in requests.dedup_request_stream(df).collect())
     assert got == [("t", 0, 3, 1), ("t", 0, 4, 2), ("t", 0, 9, 2), ("u", 0, 1, 1)]
+
+
+def test_infinite_numbers_are_no_json_and_numeric_codes_become_whole(spark):
+    course = '{"tipo": "colocados", "link": "x", "dados": {"CodCurso": %s, "CodEstab": %s}}'
+    cases = {
+        '{"link": Infinity}': None, '{"link": "x", "a": -INF}': None, '{"a": [1, -Infinity]}': None,
+        '{"link": "Infinity", "a": "say \\"INF\\" \\\\"}': (None, None), '{"link": NaN}': (None, None),
+        course % ("9003", '"0140"'): ("9003", "0140"), course % ("9003.0", "140.00"): ("9003", "140"),
+        course % ("9.003e3", '"1e3"'): ("9003", "1e3"), course % ('"9003.0"', '"L.1"'): ("9003.0", "L.1"),
+    }
+    ts = dt.datetime(2024, 7, 22)
+    rows = [("colocados_candidatos", 0, i, text.encode(), ts) for i, text in enumerate(cases)]
+    found = requests.decode_requests(spark.createDataFrame(rows, REQUEST_MESSAGES)).orderBy("kafka_offset").collect()
+    assert [None if r.corrupt else (r.cod_curso, r.cod_estab) for r in found] == list(cases.values())
