@@ -171,6 +171,14 @@ def first_choice_placement_rate(options: DataFrame) -> DataFrame:
         (F.col("primeira_opcao") / F.col("colocados")).cast("double").alias("taxa"))
 
 
+def with_first_choices(statistics: DataFrame, options: DataFrame) -> DataFrame:
+    """Course statistics with ``colocados_primeira_opcao``: placements on a first choice, 0 if none."""
+    first = (filter_by_option(options, first=True).groupBy(*COURSE)
+             .agg(_count_int("colocados_primeira_opcao")))
+    return statistics.join(first, on=COURSE, how="left").select(
+        *statistics.columns, F.coalesce("colocados_primeira_opcao", F.lit(0)).alias("colocados_primeira_opcao"))
+
+
 def top_courses_by_first_choice(applicants: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` courses with most first-choice applications in each phase.
 
