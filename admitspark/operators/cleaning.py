@@ -87,6 +87,16 @@ def clean_applicants(raw: DataFrame) -> DataFrame:
         *APPLICANT_COLUMNS[1:])
 
 
+def clean_placed_exports(rows: DataFrame, export: str) -> DataFrame:
+    """Placement rows of several exports, each cleaned by itself as in ``clean_placed``.
+
+    ``export`` names the column that tells the exports apart; it is left out,
+    and columns beyond the placed ones are kept as they are.
+    """
+    marked = mark_empty_groups(drop_header_rows(rows), [*COURSE_PHASE, export])
+    return drop_footer_rows(marked).select(*PLACED_COLUMNS, *[c for c in rows.columns if c not in (*PLACED_COLUMNS, export)])
+
+
 def clean_placed(raw: DataFrame, only_footer: bool = False) -> DataFrame:
     """Placement lists cleaned in order: headers, one-row groups, footers.
 
@@ -153,7 +163,8 @@ def conform_columns(df: DataFrame, required, leading=None) -> DataFrame:
     Each wanted name matches the first column whose header, trimmed and
     lower-cased, equals it; a missing required column raises.  Columns in
     ``leading`` (default: ``required``) come first under their canonical
-    names, in that order, followed by every other column as it was.
+    names, in that order, followed by every other column as it was; one that
+    bears a canonical name too gets its position as a suffix.
     """
     leading = list(leading or required)
     found: dict[str, str] = {}
@@ -167,4 +178,5 @@ def conform_columns(df: DataFrame, required, leading=None) -> DataFrame:
         raise ValueError(f"missing required columns {missing}; found {df.columns}")
     used = set(found.values())
     return df.select(*[F.col(f"`{found[c]}`").alias(c) for c in leading if c in found],
-                     *[F.col(f"`{c}`") for c in df.columns if c not in used])
+                     *[F.col(f"`{c}`").alias(f"{c}_{i}" if c in found else c)
+                       for i, c in enumerate(df.columns) if c not in used])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitspark.operators import analytics, cleaning, grades, phases
+from admitspark.operators import analytics, cleaning, competition, grades, phases
 from admitspark.sources.tables import read_table
 
 
@@ -176,3 +176,15 @@ def course_fill_rate(spark: SparkSession, root: str) -> DataFrame:
 def phase_demand_summary(spark: SparkSession, root: str) -> DataFrame:
     """Applications, applicants, real placements and placed share per phase."""
     return analytics.phase_demand_summary(clean_applicants(spark, root), clean_placed(spark, root))
+
+
+# -- courses and their students ---------------------------------------------------
+
+def competing_courses(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of courses that students applied to together in one phase."""
+    return competition.competing_courses(clean_applicants(spark, root))
+
+
+def placement_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of placed students between courses from one phase to a later one."""
+    return competition.placement_moves(clean_placed(spark, root))

@@ -318,6 +318,37 @@ SELECT coalesce(a.fase, p.fase) AS fase, coalesce(candidaturas, 0) AS candidatur
 FROM a FULL OUTER JOIN p ON a.fase IS NOT DISTINCT FROM p.fase
 """
 
+COMPETING_COURSES_SQL = CLEANED_TABLES_SQL + """
+, applied AS (
+  SELECT DISTINCT fase, nome, codigo_instituicao AS i, codigo_curso AS c FROM clean_applicants
+  WHERE nome <> 'webmaster' AND fase IS NOT NULL AND codigo_instituicao IS NOT NULL AND codigo_curso IS NOT NULL
+), size AS (SELECT fase, i, c, count(*) AS n FROM applied GROUP BY fase, i, c
+), shared AS (
+  SELECT a.fase, a.i AS ai, a.c AS ac, b.i AS bi, b.c AS bc, count(*) AS n
+  FROM applied a JOIN applied b ON a.fase = b.fase AND a.nome = b.nome AND (a.i < b.i OR (a.i = b.i AND a.c < b.c))
+  GROUP BY ALL
+)
+SELECT shared.fase, ai AS instituicao_a, ac AS curso_a, bi AS instituicao_b, bc AS curso_b, shared.n AS alunos,
+       shared.n / (a.n + b.n - shared.n) AS sobreposicao
+FROM shared JOIN size a ON a.fase = shared.fase AND a.i = ai AND a.c = ac
+          JOIN size b ON b.fase = shared.fase AND b.i = bi AND b.c = bc
+"""
+
+PLACEMENT_MOVES_SQL = CLEANED_TABLES_SQL + """
+, p AS (
+  SELECT DISTINCT nome, CAST(regexp_extract(fase, '^([0-9]+)ª fase$', 1) AS INTEGER) AS f,
+         lpad(codigo_instituicao, 4, '0') AS i, codigo_curso AS c
+  FROM clean_placed
+  WHERE nome <> 'SEM REGISTOS DE COLOCAÇÃO' AND regexp_full_match(fase, '[0-9]+ª fase')
+    AND codigo_instituicao IS NOT NULL AND codigo_curso IS NOT NULL
+)
+SELECT a.f || 'ª fase' AS fase_origem, a.i AS instituicao_origem, a.c AS curso_origem,
+       b.f || 'ª fase' AS fase_destino, b.i AS instituicao_destino, b.c AS curso_destino,
+       count(DISTINCT a.nome) AS alunos
+FROM p a JOIN p b ON a.nome = b.nome AND b.f = (SELECT min(f) FROM p n WHERE n.nome = a.nome AND n.f > a.f)
+WHERE a.i <> b.i OR a.c <> b.c GROUP BY ALL
+"""
+
 # Job name -> reference SQL.
 ORACLES = {
     "clean_applicants": CLEAN_APPLICANTS_SQL,
@@ -347,4 +378,6 @@ ORACLES = {
     "course_phase_overview": COURSE_PHASE_OVERVIEW_SQL,
     "course_fill_rate": COURSE_FILL_RATE_SQL,
     "phase_demand_summary": PHASE_DEMAND_SUMMARY_SQL,
+    "competing_courses": COMPETING_COURSES_SQL,
+    "placement_moves": PLACEMENT_MOVES_SQL,
 }

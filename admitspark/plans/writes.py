@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from admitspark.operators import analytics, cleaning, phases
 from admitspark.schemas import FOOTER_LABEL, HEADER_LABEL, PLACEHOLDER_LABEL
 from admitspark.sources.csv import csv_sink
+from admitspark.sources.placed_exports import EXPORT, read_placed_exports
 
 # Cleaned tables are stored one folder per admission phase.
 PARTITION_BY = ("fase",)
@@ -94,3 +95,17 @@ def write_first_choice_vs_placement(placed: DataFrame, applicants: DataFrame, pa
     """Store the first-choice comparison table."""
     options = analytics.placement_option_weighted(placed, applicants)
     analytics.first_choice_vs_placement(options, applicants).write.mode("overwrite").parquet(path)
+
+
+def write_clean_placed_exports(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Clean the placement exports in ``folder`` into a table at ``path``.
+
+    Returns the rejected exports (``export``, ``faltam``), also stored at
+    ``<path>_rejeitados``.  Without a usable export no table is written.
+    """
+    rows, rejected = read_placed_exports(spark, folder)
+    if rows is not None:
+        cleaning.clean_placed_exports(rows, EXPORT).write.mode("overwrite").parquet(path)
+    report = spark.createDataFrame(list(rejected.items()), "export string, faltam array<string>")
+    report.write.mode("overwrite").parquet(f"{path}_rejeitados")
+    return report
