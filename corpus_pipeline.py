@@ -45,10 +45,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which at least a twentieth is benchmark text."""
-    rows = _with_row_key(docs)
+    """Drop documents of which at least a twentieth is benchmark text.
+
+    Whether a document goes depends on its text alone, so documents are matched by their text's digest.
+    """
+    rows = docs.withColumn(ROW, F.md5(F.col("text").cast("binary")))
     found = decontamination.contamination(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW)
-    return rows.join(found.where("contaminated").select(ROW), ROW, "left_anti").select(*docs.columns)
+    return rows.join(found.where("contaminated").select(ROW).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
