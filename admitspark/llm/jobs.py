@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,9 +107,9 @@ def token_records(spark: SparkSession, root: str, tokenizers: str | None = None)
     folder = scratch_path(spark, "token-records")
     records.write_records(read_table(spark, root, "documents").select("doc_id", "text"), folder, "doc_id",
                           tokenids.token_serializer(vocabulary, "text", END_ID), unit=width)
-    checksum = F.arrow_udf(lambda ids: pa.array(map(zlib.crc32, tokenids.widen(ids, width).to_pylist()), pa.int64()), "long")
-    return records.read_records(spark, folder).select(
-        "doc_id", "start", F.col("size").alias("n_tokens"), checksum("record").alias("ids_crc32"))
+    checksums = lambda found: map(zlib.crc32, tokenids.read_ids(found, width))
+    return (records.read_records(spark, folder, decode=checksums, decoded_type="long")
+            .select("doc_id", "start", F.col("size").alias("n_tokens"), F.col("record").alias("ids_crc32")))
 
 
 def source_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from admitspark.tasks import ship_with_tasks
 
@@ -26,7 +28,7 @@ POLYNOMIAL = 0x82F63B78        # CRC-32C, lowest bit first
 MASK_DELTA = 0xA282EAD8        # added to a rotated checksum, so checksums of checksums stay sound
 FRAME = 16                     # bytes around a record's content
 BLOCK = 1024
-RUN_BYTES = 8 * 1024 ** 2      # neighbouring records are read together up to this size
+RUN_BYTES = 4 * 1024 ** 2      # neighbouring records are read together up to this size
 BATCH_ROWS = 4096
 TASK_BYTES = 64 * 1024 ** 2    # about what a task reads
 
@@ -140,11 +142,13 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.join(before, "part").select(*[start if c == "start" else c for c in index.columns])
 
 
-def read_records(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, seed: int | None = None,
+                 decode: Callable[[list[bytes]], Iterable] | None = None, decoded_type: str = "binary") -> DataFrame:
     """The key, ``start``, ``size`` and content (``record``) of each record of an index.
 
     With a ``seed`` the records come in a random order that the seed decides;
-    only the index is shuffled for that.
+    only the index is shuffled for that.  ``decode`` turns records into values of
+    ``decoded_type`` where they are read.
     """
     index = read_index(spark, folder)
     key = index.columns[0]
@@ -153,6 +157,8 @@ def read_records(spark: SparkSession, folder: str, seed: int | None = None) -> D
     index = (index.repartitionByRange(1 + total // TASK_BYTES, *order).sortWithinPartitions(*order)
              .select(key, "file", "offset", "bytes", "start", "size"))
 
+    arrow_type = to_arrow_type(DataType.fromDDL(decoded_type))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         name, source = None, None
@@ -171,14 +177,14 @@ def read_records(spark: SparkSession, folder: str, seed: int | None = None) -> D
                 data = source.read_at(offsets[last - 1] + sizes[last - 1] - offsets[row], offsets[row])
                 found = [unframe(data, offset - offsets[row]) for offset in offsets[row:last]]
                 part = batch.slice(row, last - row)
-                yield pa.RecordBatch.from_arrays([part.column(c) for c in (key, "start", "size")] + [pa.array(found, pa.binary())],
-                                                 [key, "start", "size", "record"])
+                values = pa.array(found if decode is None else list(decode(found)), arrow_type)
+                yield pa.RecordBatch.from_arrays([part.column(c) for c in (key, "start", "size")] + [values], [key, "start", "size", "record"])
                 row = last
         if source is not None:
             source.close()
 
     key_type = index.schema[key].dataType.simpleString()
-    return index.mapInArrow(read, f"`{key}` {key_type}, start long, size long, record binary")
+    return index.mapInArrow(read, f"`{key}` {key_type}, start long, size long, record {decoded_type}")
 
 
 ship_with_tasks(__name__)

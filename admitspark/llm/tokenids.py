@@ -1,13 +1,16 @@
 """Token ids of texts by a vocabulary of the tokenizers library, as little-endian numbers.
 
-Where a vocabulary drops spaces and never joins text across them, each distinct
-run of characters between spaces is encoded once and its ids are looked up from
-then on.  Other vocabularies encode whole texts.
+Many vocabularies drop spaces and letter case and never join text across a
+space.  With these, each distinct run of characters between spaces is encoded
+once and its ids are looked up from then on.  Other vocabularies encode whole
+texts.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,8 +20,11 @@ from admitspark.tasks import ship_with_tasks
 
 KNOWN_BYTES = 64 * 1024 ** 2       # ids and runs remembered by a task; forgotten together when full
 ENCODED_AT_ONCE = 4096
-# Texts whose ids show whether a vocabulary drops spaces: letters, digits, marks and repeated spaces.
-PROBES = ("a b", " a", "a ", "a  b", "it 's 1 2", "x . , y", "- - é", "a \n b", "... ( c )", "The DOG 12 's")
+AFTER_WORD = re.compile(rb"(?<=[a-z])(?=[.,;:!?])")
+PLAIN = re.compile(rb"[a-z]+")
+# Texts whose ids show whether a vocabulary can be used run by run.
+PROBES = ("a b", " a", "a ", "a  b", "it's 1 2", "x . , y", "- - é", "a \n b\tc", "... ( c )", "The DOG's 12 dogs'", "Word, word. Word... wo.rd,s",
+          "why?! a;b: c;", "É, é. ação; straße!", "the quick brown fox jumps over a lazy dog", "U.S. 1,000.5 x1, don't!", "zzqxj, vkwpb")
 
 
 class TokenEncoder:
@@ -32,35 +38,44 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")       # Spark gives a task one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.words = Tokenizer(self.tokenizer.model)        # for runs that need no normalising or splitting
+        self.named = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = id_width(self.tokenizer.get_vocab_size(), end)
         self.end = b"" if end is None else end.to_bytes(self.width, "little")
-        self.by_runs = all(self._ids(p) == [i for run in p.split(" ") for i in self._ids(run)] for p in PROBES)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.held = 0
+        self.by_runs = all(self._by_runs(p.encode().lower()) == next(self._packed(self.tokenizer, [p])) for p in PROBES)
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _packed(self, texts: list[str]) -> Iterator[bytes]:
+    def _packed(self, tokenizer, texts: list[str]) -> Iterator[bytes]:
+        code = "H" if self.width == 2 else "I"
         for at in range(0, len(texts), ENCODED_AT_ONCE):
-            for found in self.tokenizer.encode_batch_fast(texts[at:at + ENCODED_AT_ONCE], add_special_tokens=False):
-                yield np.array(found.ids, dtype=f"<u{self.width}").tobytes()
+            for found in tokenizer.encode_batch_fast(texts[at:at + ENCODED_AT_ONCE], add_special_tokens=False):
+                ids = found.ids
+                yield struct.pack(f"<{len(ids)}{code}", *ids)
+
+    def _by_runs(self, text: bytes) -> bytes:
+        """The ids of a text whose A-Z are in lower case."""
+        if self.held > KNOWN_BYTES:
+            self.known.clear()
+            self.held = 0
+        runs = AFTER_WORD.sub(b" ", text).split()
+        new = {run for run in runs if run not in self.known}
+        plain = [run for run in new if PLAIN.fullmatch(run)]
+        for tokenizer, part in ((self.words, plain), (self.tokenizer, list(new.difference(plain)))):
+            for run, ids in zip(part, self._packed(tokenizer, [run.decode() for run in part])):
+                self.known[run] = ids
+                self.held += len(run) + len(ids) + 150
+        return b"".join(map(self.known.__getitem__, runs))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, and the end id."""
         if not text:
             return self.end
-        if not self.by_runs:
-            return next(self._packed([text])) + self.end
-        if self.held > KNOWN_BYTES:
-            self.known.clear()
-            self.held = 0
-        runs = text.split(" ")
-        new = [run for run in set(runs) if run not in self.known]
-        for run, ids in zip(new, self._packed(new)):
-            self.known[run] = ids
-            self.held += len(run) + len(ids) + 150
-        return b"".join(map(self.known.__getitem__, runs)) + self.end
+        if self.by_runs:
+            lowered = text.encode().lower()
+            if not any(name in lowered for name in self.named):     # such tokens are known by their exact case
+                return self._by_runs(lowered) + self.end
+        return next(self._packed(self.tokenizer, [text])) + self.end
 
 
 def id_width(vocabulary_size: int, end: int | None = None) -> int:
@@ -81,12 +96,9 @@ def token_serializer(vocabulary: str, text_col: str = "text", end: int | None =
     return serialize
 
 
-def widen(records: pa.Array, width: int) -> pa.Array:
-    """Records of ids in ``width`` bytes as records of ids in four bytes."""
-    if width == 4:
-        return records
-    return pa.array([None if r is None else np.frombuffer(r.as_buffer(), dtype=f"<u{width}").astype("<u4").tobytes() for r in records],
-                    pa.binary())
+def read_ids(records: list[bytes], width: int) -> Iterator[np.ndarray]:
+    """The ids in each record, as unsigned 32-bit numbers."""
+    return (np.frombuffer(r, dtype=f"<u{width}").astype("<u4") for r in records)
 
 
 ship_with_tasks(__name__)

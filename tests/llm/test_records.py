@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from admitspark.llm import records, tokenids
 
 TEXTS = [None, "", " ", "a", "The dog's  12 barks\n\nend ", "ação é boa " * 400, "日本語のテキスト", "x" * 9000, "a b", "a b",
-         "<|endoftext|> and\ttabs b", "é ́x İstanbul ΣΑΣ ς"]
+         "<|endoftext|> and\ttabs b", "<|ENDOFTEXT|>, it's",
+         "Word,word... 'S x's, A.B! 1,000;", "\x1c a\x85b\u3000c\x0bd,\u0301 e;\u0301", "é ́x İstanbul ΣΑΣ ς"]
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +58,8 @@ def test_records_come_back_in_order_and_shuffled(spark, tmp_dir, vocabulary):
     write(spark, tmp_dir, vocabulary, rows)
     encoder = tokenids.TokenEncoder(vocabulary, end=2)
     expected = sorted(((-1 if i is None else i), encoder.encode(t)) for i, t, *_ in rows)
+    lists = records.read_records(spark, tmp_dir, decode=lambda found: (i.tolist() for i in tokenids.read_ids(found, 2)), decoded_type="array<int>")
+    assert all(r.record[-1] == 2 and len(r.record) == r.size for r in lists.collect())
     for seed in (None, 7):
         found = records.read_records(spark, tmp_dir, seed).collect()
         assert sorted((-1 if r.doc_id is None else r.doc_id, bytes(r.record)) for r in found) == expected
