@@ -8,9 +8,11 @@ texts.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,11 +22,26 @@ from admitspark.tasks import ship_with_tasks
 
 KNOWN_BYTES = 64 * 1024 ** 2       # ids and runs remembered by a task; forgotten together when full
 ENCODED_AT_ONCE = 4096
-AFTER_WORD = re.compile(rb"(?<=[a-z])(?=[.,;:!?])")
-PLAIN = re.compile(rb"[a-z]+")
+# Between a Latin letter and a punctuation mark other than an apostrophe, in UTF-8.
+AFTER_WORD = re.compile(rb"(?=[!-&(-/:-@\[-`{-~])(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))")
 # Texts whose ids show whether a vocabulary can be used run by run.
 PROBES = ("a b", " a", "a ", "a  b", "it's 1 2", "x . , y", "- - é", "a \n b\tc", "... ( c )", "The DOG's 12 dogs'", "Word, word. Word... wo.rd,s",
-          "why?! a;b: c;", "É, é. ação; straße!", "the quick brown fox jumps over a lazy dog", "U.S. 1,000.5 x1, don't!", "zzqxj, vkwpb")
+          "why?! a;b: c;", "É, é. ação; straße!", "the quick brown fox jumps over a lazy dog", "U.S. 1,000.5 x1, don't!", "zzqxj, vkwpb",
+          "end*** é&&& ß$% a_b x@y.z {a} <b> [c] a-b `d` e~f ÀÖ. ÷. ×, g/h")
+
+
+def _is_word(run: str) -> bool:
+    """Whether a run is only letters, in the case and form that normalising gives."""
+    return run.isalpha() and run == run.lower() and unicodedata.is_normalized("NFC", run)
+
+
+def _without_splitting(vocabulary: str) -> str:
+    """A tokenizer for single normalised words: of its steps before the model, only the one from bytes to characters."""
+    config = json.loads(vocabulary)
+    before = config.get("pre_tokenizer") or {}
+    steps = before.get("pretokenizers", [before])
+    config["normalizer"], config["pre_tokenizer"] = None, next((s for s in steps if s.get("type") == "ByteLevel"), None)
+    return json.dumps(config)
 
 
 class TokenEncoder:
@@ -38,7 +55,7 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")       # Spark gives a task one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.words = Tokenizer(self.tokenizer.model)        # for runs that need no normalising or splitting
+        self.words = Tokenizer.from_str(_without_splitting(vocabulary))
         self.named = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = id_width(self.tokenizer.get_vocab_size(), end)
         self.end = b"" if end is None else end.to_bytes(self.width, "little")
@@ -60,8 +77,8 @@ class TokenEncoder:
             self.held = 0
         runs = AFTER_WORD.sub(b" ", text).split()
         new = {run for run in runs if run not in self.known}
-        plain = [run for run in new if PLAIN.fullmatch(run)]
-        for tokenizer, part in ((self.words, plain), (self.tokenizer, list(new.difference(plain)))):
+        words = [run for run in new if _is_word(run.decode())]
+        for tokenizer, part in ((self.words, words), (self.tokenizer, list(new.difference(words)))):
             for run, ids in zip(part, self._packed(tokenizer, [run.decode() for run in part])):
                 self.known[run] = ids
                 self.held += len(run) + len(ids) + 150

@@ -13,6 +13,7 @@ from admitspark.llm import records, tokenids
 
 TEXTS = [None, "", " ", "a", "The dog's  12 barks\n\nend ", "ação é boa " * 400, "日本語のテキスト", "x" * 9000, "a b", "a b",
          "<|endoftext|> and\ttabs b", "<|ENDOFTEXT|>, it's",
+         "x*** é&& ß_ ÷. »., ñ' ó'll 日本。. ﬁ! Ω. İ.",
          "Word,word... 'S x's, A.B! 1,000;", "\x1c a\x85b\u3000c\x0bd,\u0301 e;\u0301", "é ́x İstanbul ΣΑΣ ς"]
 
 
