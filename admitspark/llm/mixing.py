@@ -37,8 +37,8 @@ def _tempered(shares: DataFrame, exponents: list[float]) -> list[tuple[float, fl
             for x, i in zip(exponents, range(0, len(row), 3))]
 
 
-def _bisect(shares: DataFrame, low: float, high: float, below) -> float:
-    """The exponent in [low, high] up to which ``below(entropy, ratio)`` holds.
+def _bisect(shares: DataFrame, low: float, high: float, below) -> tuple[float, float]:
+    """Close exponents in [low, high] between which ``below(entropy, ratio)`` ceases to hold.
 
     Each pass over the sources evaluates the midpoints of several halvings.
     """
@@ -51,10 +51,10 @@ def _bisect(shares: DataFrame, low: float, high: float, below) -> float:
             middle = (a + b) // 2
             a, b = (middle, b) if met[middle - 1] else (a, middle)
         low, high = low + (high - low) * a / n, low + (high - low) * b / n
-    return (low + high) / 2
+    return low, high
 
 
-def find_exponent(shares: DataFrame, entropy_share: float, repeats: float, most_repeats: float) -> float:
+def find_exponent(shares: DataFrame, entropy_share: float, repeats: float, most_repeats: int) -> float:
     """Exponent whose mixture has ``entropy_share`` of the highest possible entropy.
 
     ``repeats`` is budget over available tokens.  A source is seen ``repeats``
@@ -65,15 +65,15 @@ def find_exponent(shares: DataFrame, entropy_share: float, repeats: float, most_
     if n < 2:
         return 1.0
     target, (natural, _) = entropy_share * math.log(n), _tempered(shares, [1.0])[0]
-    exponent = 1.0 if natural >= target else _bisect(shares, 0.0, 1.0, lambda h, _: h >= target)
+    exponent = 1.0 if natural >= target else _bisect(shares, 0.0, 1.0, lambda h, _: h >= target)[0]
     over = lambda _, ratio: ratio * repeats > most_repeats
     if over(*_tempered(shares, [exponent])[0]):
-        exponent = 1.0 if repeats >= most_repeats else _bisect(shares, exponent, 1.0, over)
+        exponent = 1.0 if repeats >= most_repeats else _bisect(shares, exponent, 1.0, over)[1]
     return exponent
 
 
 def mix_sources(docs: DataFrame, tokens: Column, *, budget: int | None = None, entropy_share: float = 0.95,
-                most_repeats: float = 4.0, seed: int = 0, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+                most_repeats: int = 4, seed: int = 0, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """One row per use of a document in the mixture.
 
     Columns: ``id_col``, ``source_col``, ``tokens``, ``epoch`` (0 for the first
@@ -81,8 +81,8 @@ def mix_sources(docs: DataFrame, tokens: Column, *, budget: int | None = None, e
     that rows sorted by it hold every source in its weight from start to end.
 
     ``budget`` is the total of tokens, by default as many as there are; it is
-    lowered to ``most_repeats`` times what exists.  Each source gets its budget
-    to within one document.  A null source is a source of its own; documents
+    lowered to ``most_repeats`` times what exists.  No document is used more
+    often than that.  Each source gets its budget to within one document.  A null source is a source of its own; documents
     without tokens take part where they fall, sources without any do not.
     """
     rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
@@ -95,8 +95,8 @@ def mix_sources(docs: DataFrame, tokens: Column, *, budget: int | None = None, e
     scale = shares.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0] or 1.0
     # Square roots keep both the list of a source's blocks and a block short.
     plan = stored(shares.select(F.col("source").alias("_s"), "has", F.ceil(F.sqrt("n_docs")).alias("n_blocks"),
-                                (F.pow("share", F.lit(exponent)) / scale * spend).alias("gets")), "plan")
-    last = F.greatest(F.ceil(F.col("gets") / F.col("has")) - 1, F.lit(0))
+                                F.least(F.pow("share", F.lit(exponent)) / scale * spend, F.col("has") * most_repeats).alias("gets")), "plan")
+    last = F.least(F.greatest(F.ceil(F.col("gets") / F.col("has")), F.lit(1)), F.lit(most_repeats)) - 1
     uses = (rows.join(plan, F.col("source").eqNullSafe(F.col("_s")))
             .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
             .withColumn("block", F.pmod(F.xxhash64("id", "epoch", F.lit(seed)), F.col("n_blocks"))))

@@ -160,15 +160,16 @@ def test_mixture_keeps_budgets_and_limits(spark):
     rows = [(i, "a b c d", "large") for i in range(900)] + [(1000 + i, "a b", "small") for i in range(60)] + [
         (2000, None, "none"), (2001, "a b c", None), (2002, "a b c", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("tokens", F.lit("clash"))
-    found = mixing.mix_sources(docs, mixing.word_count("text"), entropy_share=0.9, most_repeats=3.0).collect()
+    found = mixing.mix_sources(docs, mixing.word_count("text"), entropy_share=0.9, most_repeats=3).collect()
     spent, uses = Counter(), Counter()
+    assert max(Counter((r.source, r.doc_id) for r in found).values()) == 3
     for r in found:
         spent[r.source] += r.tokens
         uses[r.source, r.doc_id, r.epoch] += 1
         assert 0 <= r.position < 1
     assert max(uses.values()) == 1 and "none" not in spent
     assert abs(sum(spent.values()) - 3726) <= 12
-    assert spent["small"] <= 3 * 120 + 2 and spent[None] <= 3 * 6 + 3
+    assert spent["small"] <= 3 * 120 and spent[None] <= 3 * 6
     assert max(spent["small"] / 120, spent[None] / 6) > 2.9            # the limit binds before the entropy is reached
     assert mixing.mix_sources(docs.limit(0), mixing.word_count("text")).count() == 0
 
