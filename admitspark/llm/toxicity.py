@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from admitspark.llm.textbytes import text_buffer
 from admitspark.tasks import ship_with_tasks
 
+MAX_SAMPLES = 100_000          # samples that a dictionary is trained on
 MAX_TRAIN_DOCS = 3000          # labelled texts a class in the training sample
 MAX_TRAIN_CHARS = 20_000       # longer texts are scored but not trained on
 WINDOW_WORDS = 8
@@ -165,10 +166,12 @@ def _telling_words(toxic: list[str], ordinary: list[str]) -> set[str]:
     return found
 
 
-def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
+def fit_toxicity(texts: list[str], labels: list[int], max_samples: int = MAX_SAMPLES) -> ToxicityModel:
     """Train both dictionaries on two thirds of the texts and calibrate on the rest.
 
-    Without texts of both classes every score is the share of toxic labels.
+    Each dictionary is trained on its first ``max_samples`` samples: 100 bytes of
+    ordinary text, or a use of a telling word.  Without texts of both classes
+    every score is the share of toxic labels.
     """
     texts, labels = [t.lower() for t in texts], np.asarray(labels)
     third = np.arange(len(texts)) % 3 == 2
@@ -178,10 +181,10 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-6, 1 - 1e-6))
         return ToxicityModel(b" ", b" ", np.append(np.zeros(len(THRESHOLDS) + 1), math.log(share / (1 - share))))
     chunks = [raw[i:i + 100] for text in ordinary for raw in [text.encode()] for i in range(0, len(raw), 100)]
-    base = _trained(chunks[:100_000], ORDINARY_BYTES)
+    base = _trained(chunks[:max_samples], ORDINARY_BYTES)
     telling = _telling_words(toxic, ordinary)
     uses = [f" {w} ".encode() for text in toxic for w in WORD.findall(text) if w in telling]
-    added = _trained(uses[:100_000], TOXIC_BYTES) if uses else b" "
+    added = _trained(uses[:max_samples], TOXIC_BYTES) if uses else b" "
     model = ToxicityModel(bytes(len(added)) + base, added + base, np.zeros(len(THRESHOLDS) + 2))
     held = pa.array([t for t, h in zip(texts, third) if h], pa.large_string())
     model.weights = _fit_logistic(Scorer(model).features(held), labels[third])
