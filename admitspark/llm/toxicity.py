@@ -1,8 +1,8 @@
 """Toxicity scores from compression lengths under two zstandard dictionaries.
 
 One dictionary is trained on ordinary text.  The other is trained on the
-vocabulary in which toxic texts differ from ordinary ones and also holds
-the ordinary dictionary, so ordinary words cost the same under both.  Every
+passages of toxic texts that set them apart, words or phrases, and also holds
+the ordinary dictionary, so ordinary text costs the same under both.  Every
 text is cut into windows of whole words; a window that shrinks further under
 the toxic dictionary speaks for toxicity.  The shares of windows beyond a few
 thresholds of that saving are calibrated on labelled texts that no dictionary
@@ -19,6 +19,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +38,9 @@ WINDOW_WORDS = 8
 WINDOW_BYTES = 256             # a longer run without spaces is cut
 THRESHOLDS = (1, 2, 3, 4, 6, 8)  # bytes a window saves under the toxic dictionary
 ORDINARY_BYTES = 32_768        # size of the ordinary dictionary
-TOXIC_BYTES = 16_384           # most that the toxic vocabulary adds
+TOXIC_BYTES = 16_384           # most that toxic passages add
+PASSAGE_WORDS = 4              # longest telling passage
+LEAST_TEXTS = 3                # toxic texts that a telling passage recurs in
 WINDOWS_AT_ONCE = 20_000
 TOXIC_WEIGHT = 0.35            # below one half: a clean text lost costs more than a toxic one kept
 WORD = re.compile(r"[^\W_]+")
@@ -151,26 +154,50 @@ def _trained(samples: list[bytes], size: int) -> bytes:
         return b"".join(dict.fromkeys(samples))[-size:]
 
 
-def _telling_words(toxic: list[str], ordinary: list[str]) -> set[str]:
-    """Words that significantly more toxic than ordinary texts contain."""
+def _telling_runs(toxic: list[str], ordinary: list[str]) -> set[str]:
+    """Runs of up to ``PASSAGE_WORDS`` words that significantly more toxic than ordinary texts contain.
+
+    A longer run is only counted where both of its shorter parts recur in toxic texts.
+    """
     n, m = max(len(toxic), 1), max(len(ordinary), 1)
-    ours = Counter(w for text in toxic for w in dict.fromkeys(WORD.findall(text)))
-    theirs = Counter(w for text in ordinary for w in dict.fromkeys(WORD.findall(text)))
+    ours_in, theirs_in = ([WORD.findall(text) for text in texts] for texts in (toxic, ordinary))
+    recurring: dict[str, int] = {}
     found = set()
-    for word, a in ours.items():
-        b = theirs[word]
-        p = (a + b) / (n + m)
-        spread = math.sqrt(p * (1 - p) * (1 / n + 1 / m)) or 1e-9
-        if (a / n - b / m) / spread > 3.5 and (a + 0.5) / n > 6 * (b + 0.5) / m:
-            found.add(word)
+    for size in range(1, PASSAGE_WORDS + 1):
+        def runs(words: list[str]) -> set[str]:
+            return {" ".join(words[i:i + size]) for i in range(len(words) - size + 1)
+                    if size == 1 or (" ".join(words[i:i + size - 1]) in recurring and " ".join(words[i + 1:i + size]) in recurring)}
+
+        ours = Counter(run for words in ours_in for run in runs(words))
+        ours = {run: a for run, a in ours.items() if a >= LEAST_TEXTS}
+        theirs = Counter(run for words in theirs_in for run in runs(words) if run in ours)
+        for run, a in ours.items():
+            b = theirs[run]
+            p = (a + b) / (n + m)
+            spread = math.sqrt(p * (1 - p) * (1 / n + 1 / m)) or 1e-9
+            # there are many more runs than words, so more of them stand out by chance
+            if (a / n - b / m) / spread > (3.5 if size == 1 else 5) and (a + 0.5) / n > 6 * (b + 0.5) / m:
+                found.add(run)
+        recurring = ours
     return found
 
 
+def _passages(text: str, telling: set[str]) -> Iterator[bytes]:
+    """The longest telling passage from each word of a text on, as it is written there."""
+    spans = [match.span() for match in WORD.finditer(text)]
+    words = [text[start:end] for start, end in spans]
+    for i in range(len(words)):
+        for size in range(min(PASSAGE_WORDS, len(words) - i), 0, -1):
+            if " ".join(words[i:i + size]) in telling:
+                yield f" {text[spans[i][0]:spans[i + size - 1][1]]} ".encode()
+                break
+
+
 def fit_toxicity(texts: list[str], labels: list[int], max_samples: int = MAX_SAMPLES) -> ToxicityModel:
     """Train both dictionaries on two thirds of the texts and calibrate on the rest.
 
     Each dictionary is trained on its first ``max_samples`` samples: 100 bytes of
-    ordinary text, or a use of a telling word.  Without texts of both classes
+    ordinary text, or a telling passage of a toxic one.  Without texts of both classes
     every score is the share of toxic labels.
     """
     texts, labels = [t.lower() for t in texts], np.asarray(labels)
@@ -182,10 +209,11 @@ def fit_toxicity(texts: list[str], labels: list[int], max_samples: int = MAX_SAM
         return ToxicityModel(b" ", b" ", np.append(np.zeros(len(THRESHOLDS) + 1), math.log(share / (1 - share))))
     chunks = [raw[i:i + 100] for text in ordinary for raw in [text.encode()] for i in range(0, len(raw), 100)]
     base = _trained(chunks[:max_samples], ORDINARY_BYTES)
-    telling = _telling_words(toxic, ordinary)
-    uses = [f" {w} ".encode() for text in toxic for w in WORD.findall(text) if w in telling]
-    added = _trained(uses[:max_samples], TOXIC_BYTES) if uses else b" "
-    model = ToxicityModel(bytes(len(added)) + base, added + base, np.zeros(len(THRESHOLDS) + 2))
+    telling = _telling_runs(toxic, ordinary)
+    passages = [passage for text in toxic for passage in _passages(text, telling)]
+    added = _trained(passages[:max_samples], TOXIC_BYTES) if passages else b" "
+    # what stands last in a dictionary is found first
+    model = ToxicityModel(base + bytes(len(added)), base + added, np.zeros(len(THRESHOLDS) + 2))
     held = pa.array([t for t, h in zip(texts, third) if h], pa.large_string())
     model.weights = _fit_logistic(Scorer(model).features(held), labels[third])
     return model

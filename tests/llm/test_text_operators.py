@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -296,6 +297,23 @@ def test_toxicity_on_held_out_texts(spark, marked):
     assert toxicity.Scorer(toxicity.fit_toxicity([], [])).scores(pa.array(["a"]))[0] < 0.5
 
 
+def test_toxic_phrases_of_ordinary_words():
+    """Made-up texts in which only a phrase is telling, none of its words."""
+    rng = random.Random(5)
+    words = ["".join(random.Random(i).choices("ka lo mi re tu ben sol dar fin gor".split(), k=2)) for i in range(400)]
+    texts, labels = [], [int(i % 4 == 0) for i in range(1200)]
+    for label in labels:
+        text = rng.choices(words, k=120)
+        for _ in range(2 * label):
+            at = rng.randrange(len(text))
+            text[at:at] = words[3:7]
+        texts.append(" ".join(text))
+    model = toxicity.fit_toxicity(texts[:900], labels[:900])
+    caught = toxicity.Scorer(model).scores(pa.array(texts[900:])) >= 0.5
+    toxic = np.array(labels[900:]) == 1
+    assert caught[toxic].mean() > 0.85 and caught[~toxic].mean() < 0.1
+
+
 def test_languages_on_held_out_texts(spark):
     kinds = {"aa": "ber tol min sar vek".split(), "bb": "öst kül fän rüv zög".split(), "cc": "ione chia gli zza tto".split()}
     make = lambda k, seed, n: " ".join("".join(random.Random(seed * 999 + j).choices(kinds[k], k=2)) for j in range(n))
