@@ -261,6 +261,16 @@ def test_url_rules_and_models(spark):
     assert urls.judge_urls(table.limit(0), rules).count() == 0
 
 
+def test_url_models_read_query_strings_and_urls_without_scheme(spark):
+    rows = ([(i, f"http://s{i % 7}.org/{i}?ref=news{i % 5}") for i in range(60)] + [(100 + i, f"http://s{i % 7}.com/{i}?bonus=win{i % 5}") for i in range(60)]
+            + [(300, "http://a.net/1?ref=news2"), (301, "http://a.net/1?bonus=win2"), (302, "ref=news1"), (303, "bonus=win1"), (304, "http://a.net/1#://?ref=news")])
+    table = spark.createDataFrame(rows, "page_id long, url string")
+    found = {r.page_id: r for r in urls.judge_urls(table, {"org/": urls.ALLOW, "com/": urls.BLOCK}).collect()}
+    assert len(found) == len(rows)
+    assert [found[i].verdict for i in (300, 301, 302, 303)] == [urls.ALLOW, urls.BLOCK] * 2
+    assert found[300].path == found[301].path == found[304].path == "/1"
+
+
 def test_fingerprints_follow_texts_not_their_neighbours():
     texts = [prose(i, 200) for i in range(20)] + ["", None, "a", "short text", prose(1, 60000)]
     together = piecewise.fingerprints(pa.array(texts))
