@@ -85,7 +85,7 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     warc.register_warc(spark)
     folder = scratch_path(spark, "warc")
     warc.archive_rows(read_table(spark, root, "pages")).write.format("warc").mode("append").save(folder)
-    number = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return spark.read.format("warc").load(folder).select(
         number("record_id").alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
         "payload_digest", F.col("type").alias("record_type"), number("refers_to").alias("refers_to"), "target_uri")

@@ -9,6 +9,10 @@ when all tasks are done, so repeated tasks leave nothing in the archive.
     pages.write.format("warc").mode("append").save(folder)
     spark.read.format("warc").load(folder).where("type = 'response'")
 
+Archives from elsewhere, packed in other ways or plain, are read from their
+start to their end.  With the option ``payloads`` set to false, payloads are
+neither unpacked nor checked.
+
 Folders can be in any file system that PyArrow opens.  A file is read by one
 task; the writer starts a new one after ``file_bytes`` (default 64 MB).
 """
@@ -16,13 +20,15 @@ task; the writer starts a new one after ``file_bytes`` (default 64 MB).
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import json
 import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -46,6 +52,9 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "manifest-"
 FILE_BYTES = 64 * 1024 ** 2
 BATCH_BYTES = 8 * 1024 ** 2
+HEAD, ALL = 1, 2                # how much of a record's block a reader unpacks
+HTTP_TYPES = ("response", "revisit", "request")     # records whose block starts with HTTP headers
+GZIP_MARK = b"\x1f\x8b"
 GZIP_HEAD = "<4sIBBH2sHII"      # fixed head, then the 'sl' field with both lengths
 
 
@@ -71,7 +80,7 @@ def _record(row, date: str) -> bytes:
     digest, size = (base32_digest(bytes.fromhex(row.payload_sha1)), row.payload_bytes) if revisit else (payload_digest(payload), len(payload))
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n").encode()
     block = http if revisit else http + payload
-    head = {"WARC-Type": REVISIT if revisit else RESPONSE, "WARC-Record-ID": f"<{_safe(row.record_id)}>",
+    head = {"WARC-Type": REVISIT if revisit else RESPONSE, "WARC-Record-ID": f"<{_safe(row.record_id or f'urn:uuid:{uuid.uuid4()}')}>",
             "WARC-Date": date, "WARC-Payload-Digest": f"sha1:{digest}",
             "Content-Type": "application/http;msgtype=response", "Content-Length": str(len(block))}
     if row.target_uri is not None:
@@ -139,23 +148,31 @@ def _headers(block: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines) if k}
 
 
-def _members(source, wanted) -> Iterator[tuple[dict[str, str], bytes | None]]:
-    """(headers, block) of each record; the block is None, and never unpacked, if ``wanted(headers)`` is false."""
+def _told_length(start: bytes) -> int | None:
+    """The length of a gzip member, if its header tells it."""
+    if len(start) >= struct.calcsize(GZIP_HEAD) and start[3] & 4 and start[12:14] == b"sl":
+        return struct.unpack_from(GZIP_HEAD, start)[7]
+    return None
+
+
+def _members(source, wanted: Callable[[dict[str, str]], int]) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """(headers, block) of each record in members that tell their length.
+
+    ``wanted(headers)`` decides how much of the block is unpacked: nothing,
+    which gives None, at least its ``HEAD`` up to an empty line, or ``ALL``.
+    """
     at, size = 0, source.size()
     while at < size:
         source.seek(at)
         start = source.read(16384)
-        told = struct.unpack_from(GZIP_HEAD, start) if len(start) >= struct.calcsize(GZIP_HEAD) and start[3] & 4 and start[12:14] == b"sl" else None
+        told = _told_length(start)
+        if told is None:
+            raise ValueError("a member of the archive doesn't tell its length, as those before it do")
         unpack = zlib.decompressobj(31)
         text = unpack.decompress(start, 65536)
-        fed = len(start)
 
         def more() -> bytes:
-            nonlocal fed
-            if unpack.unconsumed_tail:
-                return unpack.decompress(unpack.unconsumed_tail, 1 << 20)
-            chunk = source.read(1 << 20)
-            fed += len(chunk)
+            chunk = unpack.unconsumed_tail or source.read(1 << 20)
             if not chunk:
                 raise ValueError("the archive ends within a record")
             return unpack.decompress(chunk, 1 << 20)
@@ -164,19 +181,52 @@ def _members(source, wanted) -> Iterator[tuple[dict[str, str], bytes | None]]:
             text += more()
         head, _, rest = text.partition(b"\r\n\r\n")
         found = _headers(head)
+        much, parts = wanted(found), [rest]
+        while much and not unpack.eof and (much == ALL or b"\r\n\r\n" not in parts[0]):
+            if much == ALL:
+                parts.append(more())
+            else:
+                parts[0] += more()
+        yield found, b"".join(parts)[:int(found.get("content-length", 0))] if much else None
+        at += told
+
+
+def _streamed(source, wanted: Callable[[dict[str, str]], int]) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """As ``_members``, for records that follow each other in any other way; blocks are whole or None."""
+    while line := source.readline():
+        if not line.strip():
+            continue
+        head = [line]
+        while (line := source.readline()).strip():
+            head.append(line)
+        found = _headers(b"".join(head))
+        length = int(found.get("content-length", 0))
         if not wanted(found):
-            rest = None
-            if told:
-                at += told[7]
-                yield found, None
-                continue
-        parts = [rest]
-        while not unpack.eof:
-            chunk = more()
-            if rest is not None:
-                parts.append(chunk)
-        at += fed - len(unpack.unused_data)
-        yield found, None if rest is None else b"".join(parts)[:int(found.get("content-length", 0))]
+            source.seek(length, io.SEEK_CUR)
+            yield found, None
+            continue
+        block = source.read(length)
+        if len(block) < length:
+            raise ValueError("the archive ends within a record")
+        yield found, block
+
+
+def _records(source, wanted: Callable[[dict[str, str]], int]) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """(headers, block) of each record of a file, packed or plain."""
+    start = source.read(struct.calcsize(GZIP_HEAD))
+    source.seek(0)
+    if _told_length(start) is not None and start[:2] == GZIP_MARK:
+        return _members(source, wanted)
+    return _streamed(gzip.GzipFile(fileobj=source) if start[:2] == GZIP_MARK else io.BufferedReader(source), wanted)
+
+
+def _contradicts(payload: bytes, digest: str) -> bool:
+    """Whether a digest header names a known algorithm and another payload."""
+    name, _, value = digest.partition(":")
+    if name.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return False
+    found = hashlib.new(name.lower(), payload).digest()
+    return value.rstrip("=").lower() not in (found.hex(), base64.b32encode(found).decode().rstrip("=").lower())
 
 
 class WarcReader(DataSourceReader):
@@ -229,21 +279,23 @@ class WarcReader(DataSourceReader):
         schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.binary() if n == "payload" else pa.string())
                             for n in NAMES])
         rows, held = [], 0
+        much = ALL if self.payloads else HEAD
         with store.open_input_file(partition.path) as source:
-            for head, block in _members(source, lambda h: self._keeps(self._columns(h))):
+            for head, block in _records(source, lambda h: much if self._keeps(self._columns(h)) else 0):
                 if block is None:
                     continue
                 row = self._columns(head)
-                http, _, payload = block.partition(b"\r\n\r\n")
-                length = _headers(http).get("content-length")
-                row["payload_bytes"] = int(length) if length else len(payload)
-                if row["type"] != REVISIT:
-                    row["payload_bytes"] = len(payload)
-                    if row["payload_digest"] and payload_digest(payload) != row["payload_digest"]:
-                        raise ValueError(f"record {row['record_id']} of {partition.path} doesn't match its digest")
+                http, payload = b"", block
+                if row["type"] in HTTP_TYPES:
+                    http, _, payload = block.partition(b"\r\n\r\n")
+                row["payload_bytes"] = int(head.get("content-length", 0)) - (len(block) - len(payload))
+                if row["type"] == REVISIT:
+                    row["payload_bytes"] = int(_headers(http).get("content-length") or len(payload))
+                elif self.payloads and _contradicts(payload, head.get("warc-payload-digest", "")):
+                    raise ValueError(f"record {row['record_id']} of {partition.path} doesn't match its digest")
                 row["payload"] = payload if self.payloads and row["type"] != REVISIT else None
                 rows.append(row)
-                held += len(payload)
+                held += len(row["payload"] or b"")
                 if held >= BATCH_BYTES or len(rows) >= 10_000:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, held = [], 0
@@ -281,7 +333,8 @@ def archive_rows(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """Rows for the writer, in which repeated payloads of at least ``least_bytes`` refer to one response.
 
     The response is the page with the largest id; the others carry no payload.
-    A null payload is an empty one.  Record ids are ``urn:page:`` and the id.
+    A null payload is an empty one.  Record ids are ``urn:page:`` and the id;
+    pages without one get a random ``urn:uuid:`` when written.
     Only payloads that repeat are looked up, by their digest.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
@@ -290,7 +343,7 @@ def archive_rows(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     repeated = stored(rows.where(F.col("payload_bytes") >= least_bytes).groupBy("_sha1")
                       .agg(F.max("_id").alias("_kept"), F.count("*").alias("_n")).where("_n > 1").select("_sha1", "_kept"), "repeated")
     rows = rows.join(repeated, "_sha1", "left")
-    revisit = F.col("_kept").isNotNull() & (F.col("_kept") != F.col("_id")) & (F.col("payload_bytes") >= least_bytes)
+    revisit = F.col("_kept").isNotNull() & ~F.col("_kept").eqNullSafe(F.col("_id")) & (F.col("payload_bytes") >= least_bytes)
     urn = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
     return rows.select(urn("_id").alias("record_id"), "target_uri", F.when(revisit, urn("_kept")).alias("refers_to"),
                        F.col("_sha1").alias("payload_sha1"), "payload_bytes", F.when(~revisit, F.col("payload")).alias("payload"))

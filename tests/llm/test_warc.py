@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from admitspark.llm import warc
+from admitspark.llm import jobs, warc
 
 
 def pages(spark):
@@ -61,3 +61,49 @@ def test_archives_from_elsewhere_and_empty_tables(spark, tmp_dir):
     table, _ = pages(spark)
     warc.archive_rows(table.limit(0)).write.format("warc").mode("append").save(f"file://{tmp_dir}/d")
     assert spark.read.format("warc").load(f"file://{tmp_dir}/d").count() == 0
+
+
+def test_foreign_archives_in_any_packing(spark, tmp_dir):
+    """Plain files, one gzip stream for all records, other digests and records without HTTP headers."""
+    body = b"hi\r\n\r\nthere"
+    def record(kind, name, block, digest):
+        return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{name}>\r\nWARC-Payload-Digest: {digest}\r\n"
+                f"Content-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+    http = b"HTTP/1.1 200 OK\r\nX: y\r\n\r\n" + body
+    data = (record("response", 1, http, "sha256:" + hashlib.sha256(body).hexdigest()) + record("resource", 2, body, "other:1")
+            + record("response", 3, http, "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()))
+    warc.register_warc(spark)
+    for name, packed in (("plain.warc", data), ("whole.warc.gz", gzip.compress(data))):
+        folder = Path(tmp_dir, name.partition(".")[0])
+        folder.mkdir()
+        (folder / name).write_bytes(packed)
+        read = lambda **options: spark.read.format("warc").options(**options).load(f"file://{folder}")
+        assert sorted((r.record_id, r.payload, r.payload_bytes) for r in read().collect()) == [(f"urn:x:{i}", body, len(body)) for i in (1, 2, 3)]
+        assert sorted((r.record_id, r.payload, r.payload_bytes) for r in read(payloads="false").collect()) == [(f"urn:x:{i}", None, len(body)) for i in (1, 2, 3)]
+        assert [r.record_id for r in read().where("type = 'resource'").collect()] == ["urn:x:2"]
+
+
+def test_pages_without_an_id(spark, tmp_dir):
+    rows = [(None, "u1", "<p>same</p>"), (4, "u2", "<p>same</p>"), (None, "u3", "<p>lone</p>"), (None, "u4", "<p>lone</p>")]
+    warc.register_warc(spark)
+    warc.archive_rows(spark.createDataFrame(rows, "page_id long, url string, html string")).write.format("warc").mode("append").save(f"file://{tmp_dir}/e")
+    found = {r.target_uri: r for r in spark.read.format("warc").load(f"file://{tmp_dir}/e").collect()}
+    assert [found[u].type for u in ("u1", "u2", "u3", "u4")] == ["revisit", "response", "response", "response"]
+    assert found["u1"].refers_to == found["u2"].record_id == "urn:page:4"
+    assert len({r.record_id for r in found.values()}) == 4
+
+
+def test_archive_job(spark, data_dir, tmp_dir):
+    """Each page of a folder of tables comes back with its digest, and repeats refer to the page with the largest id."""
+    root = f"{data_dir}/sf0.001"
+    table = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "html").collect()
+    texts = {r.page_id: (r.html or "").encode() for r in table}
+    kept = {}
+    for i, payload in sorted(texts.items()):
+        kept[payload] = i
+    found = {r.page_id: r for r in jobs.page_archive(spark, root).collect()}
+    assert found.keys() == texts.keys()
+    for i, payload in texts.items():
+        refers = None if kept[payload] == i else kept[payload]
+        assert (found[i].payload_bytes, found[i].refers_to) == (len(payload), refers)
+        assert found[i].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
