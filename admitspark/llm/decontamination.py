@@ -92,7 +92,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
     A document is contaminated when at least a twentieth of its words, and at
     least one, are hit.  Null texts have no words.  Rows that agree in id and
-    text give one row; items without an id hit words but are not listed.
+    text give one row, also where the id is null; items without an id hit words but are not listed.
     """
     item_words = stored(items.select(F.col(item_col).cast("string").alias("item"),
                                      word_hashes(F.col(item_text_col)).alias("words")).where(F.size("words") > 0), "items")
@@ -107,7 +107,8 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
             .join(marks, "mark", "left").groupBy("_id", "_text")
             .agg(F.max("n_words").alias("n_words"), F.coalesce(F.max("known"), F.lit(False)).alias("close")))
     seen = stored(seen, "seen")
-    close = keyed.join(seen.where("close").select("_id", "_text"), ["_id", "_text"], "left_semi")
+    near = seen.where("close").select(F.col("_id").alias("_near"), F.col("_text").alias("_near_text"))
+    close = keyed.join(near, F.col("_id").eqNullSafe(F.col("_near")) & (F.col("_text") == F.col("_near_text")), "left_semi")
     hits = None
     for length in sorted(lengths):
         whole = item_words if length == SPAN else item_words.where(F.size("words") == length)
@@ -119,10 +120,10 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     if hits is None:
         return seen.select(F.col("_id").alias(id_col), F.col("n_words").cast("long"), F.lit(0).cast("long").alias("n_hit"),
                            F.array().cast("array<string>").alias("items"), F.lit(False).alias("contaminated"))
-    hits = hits.groupBy("_id", "_text").agg(
+    hits = hits.groupBy(F.col("_id").alias("_hit"), F.col("_text").alias("_hit_text")).agg(
         _covered(F.collect_list("run")).alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("items"))
-    out = seen.join(hits, ["_id", "_text"], "left")
+    out = seen.join(hits, F.col("_id").eqNullSafe(F.col("_hit")) & (F.col("_text") == F.col("_hit_text")), "left")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return out.select(F.col("_id").alias(id_col), F.col("n_words").cast("long"), n_hit.alias("n_hit"),
                       F.coalesce("items", F.array().cast("array<string>")).alias("items"),

@@ -35,7 +35,7 @@ def preference_pairs(turns: DataFrame, id_col: str = "pair_id", side_col: str =
     """One row per pair: ``id_col``, ``shared_turns``, ``prompt``, ``chosen`` and ``rejected``.
 
     ``side_col`` is true on turns of the chosen conversation and false on those
-    of the rejected one; rows where it is null are left out.  Turns are taken
+    of the rejected one; rows where it or the id is null are left out.  Turns are taken
     in the order of their number, then role and text; null numbers come first.
     Null roles and texts equal each other and render as nothing.  A side
     without further turns, or without any, has an empty completion.
@@ -44,7 +44,7 @@ def preference_pairs(turns: DataFrame, id_col: str = "pair_id", side_col: str =
     """
     turn = F.struct(F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text"))
     side = lambda wanted: F.sort_array(F.collect_list(F.when(F.col(side_col) == wanted, turn)))
-    pairs = (turns.where(F.col(side_col).isNotNull()).groupBy(F.col(id_col).alias("_id"))
+    pairs = (turns.where(F.col(side_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id"))
              .agg(side(True).alias("_chosen"), side(False).alias("_rejected")))
     same = F.zip_with("_chosen", "_rejected", lambda a, b: a.isNotNull() & b.isNotNull()
                       & a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))

@@ -246,6 +246,17 @@ def test_preference_pairs_share_one_prompt(spark):
     assert preference.preference_pairs(table.limit(0)).count() == 0
 
 
+def test_rows_without_an_id(spark):
+    passage = prose(8, 20)
+    docs = documents(spark, [(None, f"Ab {passage}"), (None, "clean words"), (None, None), (1, passage)])
+    found = decontamination.contamination(docs, spark.createDataFrame([("i", passage)], "item_id string, text string")).collect()
+    assert sorted((r.doc_id is None, r.n_words, r.n_hit, r.contaminated) for r in found) == [
+        (False, 20, 20, True), (True, 0, 0, False), (True, 2, 0, False), (True, 21, 20, True)]
+    turns = spark.createDataFrame([(None, True, 1, "user", "a"), (None, False, 1, "user", "b"), (2, True, 1, "user", "c")],
+                                  "pair_id long, chosen boolean, turn int, role string, text string")
+    assert [r.pair_id for r in preference.preference_pairs(turns).collect()] == [2]
+
+
 def test_url_rules_and_models(spark):
     rules = {"org/": urls.ALLOW, "bad.org/x/": urls.BLOCK, "com/": urls.BLOCK}
     rows = ([(i, f"https://site{i % 7}.org/good/page{i}") for i in range(60)] + [(100 + i, f"http://shop{i % 7}.com/casino/win{i}") for i in range(60)]
