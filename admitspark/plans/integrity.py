@@ -35,9 +35,19 @@ def manifest_export(spark: SparkSession, root: str, target: str | None = None) -
 
 
 def sign_files(spark: SparkSession, root: str, key_path: str,
-               password_env: str | None = None) -> DataFrame:
-    """Signature of every stored file with the private key at ``key_path``."""
-    return integrity.sign_files(read_table(spark, root, "file_blobs"), key_path, password_env)
+               password_env: str | None = None, target: str | None = None) -> DataFrame:
+    """Sign every stored file with the private key at ``key_path`` and write the signature manifest.
+
+    The manifest is ``assinaturas.json`` in the folder ``target``, by default a
+    new one under the session's checkpoint directory; the signatures are also
+    kept there as a table, whose rows are returned.
+    """
+    target = target or scratch_path(spark, "signatures")
+    signed = integrity.sign_files(read_table(spark, root, "file_blobs"), key_path, password_env)
+    signed.write.mode("overwrite").parquet(f"{target}/signatures")
+    signed = spark.read.schema(signed.schema).parquet(f"{target}/signatures")
+    write_manifest(signed, f"{target}/assinaturas.json")
+    return signed
 
 
 def verify_signatures(spark: SparkSession, root: str, public_key_path: str) -> DataFrame:
