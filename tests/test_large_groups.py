@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import json
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from admitspark.operators import analytics, competition, html
+from admitspark.operators import analytics, competition, extraction, html, requests
 from admitspark.plans import writes
-from admitspark.schemas import APPLICANT_ROWS, PLACED_ROWS
+from admitspark.schemas import APPLICANT_ROWS, FETCHED_PAGES, PLACED_ROWS, REQUEST_MESSAGES
 from admitspark.sources import csv
 
 PHASE = "1ª fase"
@@ -56,6 +58,29 @@ def test_tables_of_many_pages_are_passed_on_in_pieces(monkeypatch):
     assert [(r["has_table"], r["rows"]) for r in rows] == [(True, [["é", "b"]]), *[(False, [])] * 3] * 100
 
 
+def test_a_long_table_is_passed_on_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(html, "BYTES_AT_ONCE", 1000)
+    rows = "".join(f"<tr><td>{i}</td><td>n{i}</td><td>c</td></tr>" for i in range(500))
+    page = f"<table><tr><td>t</td></tr>{rows}<tr><td><strong>made up</strong></td></tr></table>"
+    batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([page])], names=["fetch_id", "html"])
+    pieces = [r for p in html._parse_batches(iter([batch])) for r in p.to_pylist()]
+    assert max(len(p["rows"]) for p in pieces) < 20 and {p["heading"] for p in pieces} == {"made up"}
+    stored = spark.createDataFrame([(7, 200, page)], "fetch_id long, status int, html string")
+    got = {r.row_no: r.cells for r in html.html_table_rows(stored).collect()}
+    assert got == {i + 1: [str(i), f"n{i}", "c"] for i in range(500)} | {501: ["made up"]}
+
+
+def test_a_long_page_without_a_usable_heading_is_one_dead_letter(spark, monkeypatch):
+    monkeypatch.setattr(html, "BYTES_AT_ONCE", 1000)
+    link = "https://site.invalid/col1listamin.asp?CodEstab=0140"
+    page = "<table><tr><td>t</td></tr>" + "<tr><td>1</td><td>c</td><td>L1</td><td>100,0</td></tr>" * 200 + "</table>"
+    message = json.dumps({"link": link, "fase": PHASE}).encode()
+    messages = spark.createDataFrame([("instituicoes_cursos", 0, 1, message, dt.datetime(2024, 9, 1))], REQUEST_MESSAGES)
+    pages = spark.createDataFrame([(1, link, "GET", None, 200, page, None, dt.datetime(2024, 9, 1))], FETCHED_PAGES)
+    routed = requests.route_requests(requests.decode_requests(messages))
+    assert [r.stage for r in extraction.quarantine_failures(routed, pages).collect()] == ["parse"]
+
+
 def test_a_large_export_is_cut_into_files(spark, tmp_dir):
     rows = spark.range(csv.ROWS_A_FILE + 1).select(F.col("id").cast("string")).coalesce(1)
     csv.csv_sink(rows, f"{tmp_dir}/many")
