@@ -70,6 +70,45 @@ def test_a_long_table_is_passed_on_in_pieces(spark, monkeypatch):
     assert got == {i + 1: [str(i), f"n{i}", "c"] for i in range(500)} | {501: ["made up"]}
 
 
+def test_rows_leave_the_reader_before_the_page_is_read():
+    read = []
+
+    def page():
+        yield "<table><tr><td>t</td></tr>"
+        for i in range(1000):
+            read.append(i)
+            yield f"<tr><td>{i}</td></tr>"
+
+    parts = html.table_parts(page())
+    assert [next(parts) for _ in range(12)][-1] == (html.ROW, ["9"]) and len(read) < 30
+
+
+@pytest.mark.parametrize("page", [
+    "<table><tr><td>t<td>&amp;&eacute;<!-- <td>x --!></td></tr><tr><td title='a > b'>c</td><td>5 < 6</td></tr></table>",
+    "<p>x<table><tr><td>a<b c\"d>e</td></tr><tr><td>f\"</td><td>g<i'h j'>k</td></tr><tr><td><strong>l</strong>",
+    "<table><script>a < b </script ><tr><td/><td>m</td></tr><tr><td>n<style>o</td></tr></table>",
+])
+def test_a_page_can_be_cut_anywhere(page):
+    whole = list(html.table_parts([page]))
+    for size in range(1, len(page)):
+        assert list(html.table_parts(page[i:i + size] for i in range(0, len(page), size))) == whole
+
+
+def test_a_long_page_reaches_the_reader_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(html, "BYTES_A_PART", 101)
+    monkeypatch.setattr(html, "BYTES_AT_ONCE", 1000)
+    rows = [[str(i), "ação €" * (i % 7)] for i in range(200)]
+    page = "<table><tr><td>t</td></tr>" + "".join(f"<tr><td>{a}</td><td>{b}</td></tr>" for a, b in rows)
+    pages = [(1, 200, page + "<tr><td><strong>título</strong></td></tr></table>"), (2, 200, "<table><tr><td>t</td></tr><tr><td>é</td></tr>"),
+             (3, 200, page), (3, 200, page), (4, 200, ""), (5, 200, None)]
+    stored = spark.createDataFrame(pages, "fetch_id long, status int, html string").coalesce(1)
+    assert html._in_parts(stored).agg(F.max(F.octet_length("html"))).first()[0] == 101
+    got = Counter((r.fetch_id, r.row_no, r.heading, *r.cells) for r in html.html_table_rows(stored).collect())
+    listed = [(i + 1, *row) for i, row in enumerate(rows)]
+    assert got == Counter([(1, n, "título", *row) for n, *row in listed] + [(1, 201, "título", "título"), (2, 1, None, "é")]
+                          + [(3, n, None, *row) for n, *row in listed] * 2)
+
+
 def test_a_long_page_without_a_usable_heading_is_one_dead_letter(spark, monkeypatch):
     monkeypatch.setattr(html, "BYTES_AT_ONCE", 1000)
     link = "https://site.invalid/col1listamin.asp?CodEstab=0140"
