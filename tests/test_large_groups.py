@@ -143,6 +143,15 @@ def test_placements_meet_applications_by_a_short_key(spark):
     assert "_high" in grouped and "nome" not in grouped.split("]")[0]
 
 
+def test_applications_are_shuffled_once_to_meet_placements(spark):
+    rows = _applications({"n": 2})
+    a, p = spark.createDataFrame(rows, APPLICANT_ROWS), spark.createDataFrame([(r[0].zfill(4), *r[1:5], PHASE) for r in rows], PLACED_ROWS)
+    options = analytics.placement_option_weighted(p.hint("merge"), a)
+    plan = options._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+    assert {(r.opcao, r._copies) for r in options.collect()} == {(1, 2), (2, 2), (3, 2)}
+
+
 def test_course_pairs_are_counted_by_number(spark):
     a = spark.createDataFrame(_applications({"n": 1}), APPLICANT_ROWS)
     pairs = competition.course_pairs(competition.student_courses(a, competition.course_numbers(a)))
