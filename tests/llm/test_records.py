@@ -6,6 +6,7 @@ import glob
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -49,6 +50,24 @@ def test_ids_equal_those_of_whole_texts(name):
         assert ids == whole.encode(text or "", add_special_tokens=False).ids + [2]
 
 
+def test_a_word_in_many_texts_is_encoded_once(vocabulary, monkeypatch):
+    encoder = tokenids.TokenEncoder(vocabulary, end=2)
+    texts = [f"{text or ''} Harbour, quiet lanterns{mark}" for mark in (".", "...", " ", "\n-") for text in TEXTS]
+    expected = [encoder.encode(text) for text in texts]
+    given = []
+
+    class Model:
+        def tokenize(self, word, model=encoder.model):
+            given.append(word)
+            return model.tokenize(word)
+
+    monkeypatch.setattr(encoder, "model", Model())
+    assert list(encoder.encode_all(pa.array(["left out", None, *texts]).slice(2))) == expected
+    assert len(given) == len(set(given)) and {"harbour", "quiet", "lanterns"} <= set(given)
+    monkeypatch.setattr(tokenids, "BYTES_AT_ONCE", 100)
+    assert list(encoder.encode_all(pa.array(texts))) == expected
+
+
 def write(spark, folder, vocabulary, rows):
     frame = spark.createDataFrame(rows, "doc_id long, text string, part string, start string").repartition(3)
     records.write_records(frame, folder, "doc_id", tokenids.token_serializer(vocabulary, "text", 2), unit=2)
