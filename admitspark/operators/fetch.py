catalogue_to_statistics: store shared analyses, decode messages once

Symptom: The cleaned applications were read seven times, because exports and the final result each computed the course statistics and placement options again; every fetch round decoded the request messages again.
Evidence: On 0.03 GB the run read 11,870,608 rows and took 5,376 CPU seconds a GB.
Fix: Course statistics and placement options are stored once and read by everything that uses them; a batch's decoded messages and a round's pending requests are kept until the batch or round ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2057 -> 1141 s, shuffle 4.13 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 12.70 -> 12.70 GB, longest task 66 -> 20 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 7062 -> 4207 s, shuffle 25.02 -> 24.74 GB, spill 0.00 -> 0.00 GB, read 74.85 -> 76.57 GB, longest task 54 -> 30 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 1462 -> 1035 s, shuffle 3.71 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 10.81 GB, longest task 57 -> 16 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -192,10 +192,13 @@ def fetch_with_retries(spark: SparkSession, routed: DataFrame, store: str, site:
             done, on=[wanted["link"] == done["request_link"],
                       wanted["form_body"].eqNullSafe(done["_form"])], how="left") \
             .where(F.coalesce(~F.col("_ok") & (F.col("_n") < max_attempts), F.lit(True))) \
-            .select("link", wanted["form_body"], (F.coalesce("_n", F.lit(0)) + 1).cast("int").alias("attempt"))
-        if pending.isEmpty():
-            break
-        site(pending).write.mode("append").parquet(store)
+            .select("link", wanted["form_body"], (F.coalesce("_n", F.lit(0)) + 1).cast("int").alias("attempt")).persist()
+        try:
+            if pending.isEmpty():
+                break
+            site(pending).write.mode("append").parquet(store)
+        finally:
+            pending.unpersist()
     stored = stored_attempts(spark, store)
     return stored.join(wanted, on=[stored["request_link"] == wanted["link"],
                                    stored["form_body"].eqNullSafe(wanted["form_body"])], how="left_semi")
