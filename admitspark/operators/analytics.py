namesake_keys: group only repeated keys by their texts

Symptom: Every task built a hash table of the full course, name and phase texts of all its applications, although few keys repeat; such tables spill once they outgrow a task's memory.
Evidence: On 26 million applications in six files, with six tasks in a 5 GB session, 735 MB were spilled to disk and 2,592 MB shuffled. On 4.3 million, which don't spill, tasks held up to 201 MB, 330 MB were shuffled and 654 CPU seconds a GB used.
Fix: Applications are counted by an 8-byte hash of their key first; only those whose hash repeats are then grouped by the texts, which keeps the result exact.
Effect: at 1 GB of input CPU 603 -> 370 s, shuffle 4.87 -> 2.69 GB, spill 1.23 -> 0.00 GB, read 0.49 -> 0.97 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 885 -> 336 MB; at 6 GB of input CPU 2926 -> 1405 s, shuffle 29.54 -> 16.35 GB, spill 7.83 -> 0.00 GB, read 2.92 -> 5.83 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 885 -> 537 MB; with hot keys, at 1 GB of input CPU 614 -> 322 s, shuffle 4.98 -> 2.66 GB, spill 1.28 -> 0.00 GB, read 0.51 -> 1.01 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 885 -> 336 MB.

@@ -238,8 +238,18 @@ def multi_phase_applicants(applicants: DataFrame) -> DataFrame:
 
 
 def namesake_keys(applicants: DataFrame) -> DataFrame:
-    """Application keys (course, name, phase) held by more than one row."""
-    return (applicants.groupBy(*MATCH_KEYS).agg(
+    """Application keys (course, name, phase) held by more than one row.
+
+    Few keys are, so rows are counted by a hash of their key first, and only
+    those whose hash repeats are grouped by the texts themselves; keys that
+    share a hash by chance are told apart there.  Rows meet the repeated
+    hashes without being sorted.
+    """
+    key = F.xxhash64(*MATCH_KEYS)
+    repeated = store_step(applicants.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+                          .where(F.col("_n") > 1).select("_key"), "repeated-keys")
+    candidates = applicants.join(repeated.hint("shuffle_hash"), on=key == F.col("_key"), how="left_semi")
+    return (candidates.groupBy(*MATCH_KEYS).agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("opcao").alias("ranks"))
         .where(F.col("n") > 1))
 
