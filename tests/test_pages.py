@@ -7,9 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from types import SimpleNamespace
+
+import pytest
 
 from admitspark.operators import extraction, html, pages, requests
 from admitspark.schemas import FETCHED_PAGES, REQUEST_MESSAGES
+from tests.html_tree_parser import tree_first_table
 
 CUTOFF_PAGE = """<table>
   <tr><td><strong>0140 - Univ. Alfa - Escola Agrária</strong></td></tr>
@@ -150,3 +154,21 @@ def test_attempt_order_packs_time_and_id_exactly(spark):
 def test_a_self_closed_table_is_an_empty_first_table():
     page = "<p>x<table class='a'/><table><tr><td>t</td></tr><tr><td>next</td></tr></table>"
     assert html.parse_first_table(page) == (True, None, [])
+
+
+def test_a_plain_row_takes_one_match(monkeypatch):
+    searches, token = [], html._TOKEN
+    monkeypatch.setattr(html, "_TOKEN", SimpleNamespace(search=lambda *at: searches.append(at) or token.search(*at)))
+    page = "<table><tr><td>t</td></tr>" + "<tr>\n<td>1</td>\n<td class=\"n\">Ana &amp; Rui</td></tr>\n" * 500 + "</table>"
+    assert html.parse_first_table(page) == (True, None, [["1", "Ana & Rui"]] * 500)
+    assert len(searches) < 10
+
+
+@pytest.mark.parametrize("row", [
+    "<tr></tr>", "<TR><TD>a</TD ></TR>", "<tr>x<td>a</td>y<td> b</td>z</tr>", "<tr><td>a<td>b</td></tr>", "<tr><td>a</td>", "<tr/><td>a</td></tr>",
+    "<tr><td/>a</td><td>b</td></tr>", '<tr><td title="x/">a</td></tr>', '<tr><td title="x>y">a</td></tr>', "<tr><td title='x'>a</td></tr>",
+    "<tr><td>1 < 2</td><td>&lt;b&gt;</td></tr>", "<tr><td><b>a</b>b</td><td></td></tr>", "<tr><td>a<!-- </td> -->b</td></tr>", "<td>o<tr><td>a</td></tr></td>"])
+def test_plain_and_odd_rows_follow_the_same_rules(row):
+    # Broken on purpose.
+    page = f"<table><tr><td>t</td></tr>{row}<tr><td>last</td></tr></table>"
+    assert html.parse_first_table(page) == tuple(tree_first_table(page))
